@@ -1,0 +1,7 @@
+SELECT date_id,
+       CAST(year(date_id) AS INTEGER) AS year,
+       CAST(quarter(date_id) AS INTEGER) AS quarter,
+       CAST(month(date_id) AS INTEGER) AS month,
+       CAST(day(date_id) AS INTEGER) AS day,
+       CAST(isodow(date_id) AS INTEGER) AS weekday
+FROM dim_date
