@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, loading, marts, quality, reporting, star
+from storelens.operators.stats import anova, mixed, pca, regression
+from storelens.session import ensure_checkpoint_dir
 from storelens.operators.loading import first_load
 from storelens.sources.inputs import read_batch
 
@@ -278,3 +280,124 @@ def rejected_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales rows that do not reach the fact, with the reason."""
     wh = FirstBatch.read(spark, data_dir)
     return quality.rejected_sales_rows(wh.raw["sales"], wh.dim_stores)
+
+
+# Statistics -------------------------------------------------------------------------
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region and store-age cells, materialised once in the shared checkpoint
+    folder because every fit reads them several times."""
+    ensure_checkpoint_dir(spark)
+    wh = FirstBatch.read(spark, data_dir)
+    return marts.aov_by_store_age(wh.star_90(), wh.anchor.window_year_start).checkpoint()
+
+
+def store_age_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and store-age cells with store age as a 0/1 indicator."""
+    return regression.store_age_dummies(_cells(spark, data_dir))
+
+
+def ols_aov_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-intercept regression of cell average check: coefficients."""
+    return regression.ols_aov_income(store_age_dummies(spark, data_dir)).coefficients(spark)
+
+
+def ols_aov_income_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-intercept regression of cell average check: fit statistics."""
+    return regression.ols_aov_income(store_age_dummies(spark, data_dir)).fit_statistics(spark)
+
+
+def ols_aov_income_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-intercept regression of cell average check: residual tests."""
+    return regression.ols_aov_income(store_age_dummies(spark, data_dir)).residual_tests(spark)
+
+
+def loglog_aov_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-log regression of cell average check on income: coefficients."""
+    return regression.loglog_aov_income(store_age_dummies(spark, data_dir)).coefficients(spark)
+
+
+def loglog_aov_income_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-log regression of cell average check on income: fit statistics."""
+    return regression.loglog_aov_income(store_age_dummies(spark, data_dir)).fit_statistics(spark)
+
+
+def loglog_aov_income_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-log regression of cell average check on income: residual tests."""
+    return regression.loglog_aov_income(store_age_dummies(spark, data_dir)).residual_tests(spark)
+
+
+def income_elasticity_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent change in average check for 10% more income, with a 95% interval."""
+    return regression.elasticity_effect(loglog_aov_income(spark, data_dir))
+
+
+def _aov_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    obs = marts.aov_observations(FirstBatch.read(spark, data_dir).star_90())
+    return anova.group_moments(obs, "aov", "region").checkpoint()
+
+
+def anova_aov_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-way analysis of variance of store-day average check across regions."""
+    return anova.anova_from_moments(_aov_moments(spark, data_dir))
+
+
+def tukey_aov_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tukey comparison of mean average check for every pair of regions."""
+    return anova.tukey_hsd(None, "aov", "region", 0.05, moments=_aov_moments(spark, data_dir))
+
+
+def _revenue_fit(spark: SparkSession, data_dir: str, method: str):
+    ensure_checkpoint_dir(spark)
+    wh = FirstBatch.read(spark, data_dir)
+    obs = marts.revenue_observations(wh.star_90(), wh.anchor.window_year_start)
+    return mixed.revenue_model(obs, method)
+
+
+def random_intercept_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-intercept model of store-day revenue (REML): fixed effects."""
+    return _revenue_fit(spark, data_dir, "reml")[0].fixed_effects(spark)
+
+
+def random_intercept_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-intercept model of store-day revenue (REML): variance components."""
+    return _revenue_fit(spark, data_dir, "reml")[0].variance_components(spark)
+
+
+def random_intercept_region_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-intercept model of store-day revenue (REML): predicted region intercepts."""
+    return _revenue_fit(spark, data_dir, "reml")[1]
+
+
+def random_intercept_revenue_ml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-intercept model of store-day revenue fitted by full maximum likelihood."""
+    return _revenue_fit(spark, data_dir, "ml")[0].parameters(spark)
+
+
+def _demand_z(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    decomposition = marts.revenue_decomposition(FirstBatch.read(spark, data_dir).star_90())
+    return pca.standardize_demand_features(decomposition.checkpoint())
+
+
+def standardize_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """z-scores of regional traffic and average check."""
+    return _demand_z(spark, data_dir)
+
+
+def pca_demand_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal components of standardised traffic and average check."""
+    return pca.pca_loadings(spark, _demand_z(spark, data_dir))
+
+
+def pca_demand_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal component scores of each region."""
+    z = _demand_z(spark, data_dir)
+    return pca.pca_scores(z, pca.pca_loadings(spark, z))
+
+
+def market_types_pc2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top and bottom ten regions on PC2, labelled price- or volume-driven."""
+    z = _demand_z(spark, data_dir)
+    return pca.market_types(pca.pca_scores(z, pca.pca_loadings(spark, z)), z)
