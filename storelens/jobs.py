@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, loading, marts, quality, reporting, star
 from storelens.operators.stats import anova, mixed, pca, regression
-from storelens.session import ensure_checkpoint_dir
+from storelens.plans import analyses, build
+from storelens.session import ensure_checkpoint_dir, scratch_folder
+from storelens.sources.warehouse import Warehouse
 from storelens.operators.loading import first_load
 from storelens.sources.inputs import read_batch
 
@@ -401,3 +403,111 @@ def market_types_pc2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top and bottom ten regions on PC2, labelled price- or volume-driven."""
     z = _demand_z(spark, data_dir)
     return pca.market_types(pca.pca_scores(z, pca.pca_loadings(spark, z)), z)
+
+
+# Second batch (lazy) ------------------------------------------------------------------
+
+@dataclass
+class TwoBatches:
+    """The first-batch warehouse and the second delivery applied to it, lazily."""
+
+    first: FirstBatch
+    batch: dict[str, DataFrame]
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "TwoBatches":
+        return cls(FirstBatch.read(spark, data_dir), read_batch(spark, data_dir, "second"))
+
+    def dim_regions(self) -> DataFrame:
+        return loading.load_dim_regions(cleaning.normalise_regions(self.batch["regions"]), self.first.dim_regions)
+
+    def dim_stores(self) -> DataFrame:
+        return loading.load_dim_stores(cleaning.normalise_stores(self.batch["stores"]), self.dim_regions(),
+                                       self.first.dim_stores)
+
+    def fact(self) -> DataFrame:
+        return loading.load_fact_sales(cleaning.normalise_sales(self.batch["sales"]), self.dim_stores(),
+                                       self.first.tables["dim_date"], self.first.fact)
+
+
+def assign_region_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable region ids over the first and second loads."""
+    first = cleaning.clean_regions(read_batch(spark, data_dir)["regions"])
+    second = cleaning.clean_regions(read_batch(spark, data_dir, "second")["regions"])
+    ids = loading.assign_keys(None, first, "region", "region_id")
+    return loading.assign_keys(ids, second, "region", "region_id")
+
+
+def upsert_dim_regions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region dimension after the second batch of regions."""
+    return TwoBatches.read(spark, data_dir).dim_regions()
+
+
+def upsert_dim_stores_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store dimension after the second batch of regions and stores."""
+    return TwoBatches.read(spark, data_dir).dim_stores()
+
+
+def upsert_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact after merging the second batch of daily sales."""
+    return TwoBatches.read(spark, data_dir).fact()
+
+
+# Stored warehouse -----------------------------------------------------------------------
+
+def _built(spark: SparkSession, data_dir: str) -> Warehouse:
+    root = scratch_folder(spark, "warehouse")
+    return build.build_warehouse(spark, read_batch(spark, data_dir), root)
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full build of the warehouse from the first batch; returns the stored fact."""
+    return _built(spark, data_dir).read_fact()
+
+
+def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, then rerun the build over the finished warehouse; returns the stored fact."""
+    wh = _built(spark, data_dir)
+    return build.restart_warehouse(spark, read_batch(spark, data_dir), wh.root).read_fact()
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the first batch, apply the second; returns the merged stored fact."""
+    wh = _built(spark, data_dir)
+    return build.incremental_load(spark, read_batch(spark, data_dir, "second"), wh).read_fact()
+
+
+def refresh_sales_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the stored region-month mart; returns the stored mart."""
+    return build.refresh_sales_region_month(_built(spark, data_dir))
+
+
+def incremental_region_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second batch applied with only the affected region-months rewritten; returns the mart."""
+    wh = _built(spark, data_dir)
+    return build.incremental_region_month_refresh(spark, read_batch(spark, data_dir, "second"), wh)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the dashboard datasets; returns the KPI totals."""
+    return build.dashboard_refresh(_built(spark, data_dir))
+
+
+def region_aov_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ANOVA of average check across regions (Tukey pairs written beside it)."""
+    return analyses.region_aov_tests(_built(spark, data_dir))
+
+
+def income_effect_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of 10% more income on average check (both fits written beside it)."""
+    return analyses.income_effect_analysis(_built(spark, data_dir))
+
+
+def regional_variance_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-intercept model of revenue (variances and region effects written beside it)."""
+    return analyses.regional_variance_analysis(_built(spark, data_dir))
+
+
+def demand_profile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price- and volume-driven regions (loadings and scores written beside it)."""
+    return analyses.demand_profile_analysis(_built(spark, data_dir))

@@ -19,14 +19,14 @@ from storelens.schemas import CALENDAR_END, CALENDAR_START
 def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Type-1 merge: source rows replace target rows of the same key (even with nulls),
     new keys are inserted, and no target row is deleted. Source keys must be unique."""
-    kept = target.join(source.select(*keys), on=keys, how="left_anti")
+    kept = target.join(source.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Insert source rows whose key the target lacks; existing target rows win."""
-    new = source.join(target.select(*keys), on=keys, how="left_anti")
-    return target.unionByName(new.select(*target.columns))
+    new = source.join(target.select(*keys), on=keys, how="left_anti").select(*target.columns)
+    return target.unionByName(new)
 
 
 def dense_ids(df: DataFrame, order_by: str, id_col: str, offset: int = 0) -> DataFrame:

@@ -58,8 +58,15 @@ def anchor_frame(spark: SparkSession, anchor: Anchor) -> DataFrame:
 
 
 def trailing_window(fact: DataFrame, start: dt.date, date_col: str = "date_id") -> DataFrame:
-    """Fact rows dated on or after `start` (inclusive)."""
-    return fact.filter(F.col(date_col) >= F.lit(start))
+    """Fact rows dated on or after `start` (inclusive).
+
+    On a stored fact partitioned by `month_start` the same bound is also applied to
+    the partition column, so whole months before the window are never listed.
+    """
+    window = fact.filter(F.col(date_col) >= F.lit(start))
+    if "month_start" in fact.columns:
+        window = window.filter(F.col("month_start") >= F.lit(start.replace(day=1)))
+    return window
 
 
 def store_ages(dim_stores: DataFrame, anchor: Anchor) -> DataFrame:

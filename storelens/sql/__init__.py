@@ -11,10 +11,11 @@ from __future__ import annotations
 from importlib import resources
 
 PREFIXES = {
-    "first": "first_batch_warehouse.sql",
-    "merged": "merged_warehouse.sql",
-    "none": None,
+    "first": ["first_batch_warehouse.sql"],
+    "merged": ["first_batch_warehouse.sql", "second_batch_merge.sql"],
+    "none": [],
 }
+SHARED = {"first_batch_warehouse.sql", "second_batch_merge.sql"}
 
 
 def _text(name: str) -> str:
@@ -28,8 +29,8 @@ def reference_sql(job: str) -> str:
     prefix_name = "first"
     if first.startswith("-- reads:"):
         prefix_name = first.split(":", 1)[1].strip()
-    prefix = PREFIXES[prefix_name]
-    return (_text(prefix) + "\n" + body) if prefix else body
+    parts = [_text(name) for name in PREFIXES[prefix_name]] + [body]
+    return "\n".join(parts)
 
 
 def available() -> list[str]:
@@ -37,6 +38,6 @@ def available() -> list[str]:
     names = []
     for entry in resources.files(__package__).iterdir():
         name = entry.name
-        if name.endswith(".sql") and name not in {v for v in PREFIXES.values() if v}:
+        if name.endswith(".sql") and name not in SHARED:
             names.append(name[:-4])
     return sorted(names)
