@@ -20,7 +20,10 @@ _ERF = "org.apache.commons.math3.special.Erf"
 
 
 def _c(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
+    """A column from a Column, a column name or a number."""
+    if isinstance(x, Column):
+        return x
+    return F.col(x) if isinstance(x, str) else F.lit(float(x))
 
 
 def _reg_beta_col(x: Column, a: Column, b: Column) -> Column:
