@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.operators import cleaning, loading, marts, quality, reporting, star
 from storelens.operators.stats import anova, mixed, pca, regression
 from storelens.plans import analyses, build
-from storelens.session import ensure_checkpoint_dir, scratch_folder
+from storelens.session import ensure_checkpoint_dir, keep, scratch_folder
 from storelens.sources.warehouse import Warehouse
 from storelens.operators.loading import first_load
 from storelens.sources.inputs import read_batch
@@ -35,8 +35,15 @@ class FirstBatch:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "FirstBatch":
+        """Read the first delivery; the two dimensions are materialised once in the
+        shared checkpoint folder, since every later step joins them."""
+        ensure_checkpoint_dir(spark)
         raw = read_batch(spark, data_dir, "first")
-        return cls(spark, raw, first_load(spark, raw))
+        tables = first_load(spark, raw)
+        dim_regions = keep(tables["dim_regions"])
+        dim_stores = keep(loading.load_dim_stores(cleaning.normalise_stores(raw["stores"]), dim_regions))
+        tables = first_load(spark, raw, dim_regions=dim_regions, dim_stores=dim_stores)
+        return cls(spark, raw, tables)
 
     @property
     def fact(self) -> DataFrame:
@@ -291,7 +298,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     folder because every fit reads them several times."""
     ensure_checkpoint_dir(spark)
     wh = FirstBatch.read(spark, data_dir)
-    return marts.aov_by_store_age(wh.star_90(), wh.anchor.window_year_start).checkpoint()
+    return keep(marts.aov_by_store_age(wh.star_90(), wh.anchor.window_year_start))
 
 
 def store_age_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +344,7 @@ def income_elasticity_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def _aov_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     obs = marts.aov_observations(FirstBatch.read(spark, data_dir).star_90())
-    return anova.group_moments(obs, "aov", "region").checkpoint()
+    return keep(anova.group_moments(obs, "aov", "region"))
 
 
 def anova_aov_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +387,7 @@ def random_intercept_revenue_ml(spark: SparkSession, data_dir: str) -> DataFrame
 def _demand_z(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     decomposition = marts.revenue_decomposition(FirstBatch.read(spark, data_dir).star_90())
-    return pca.standardize_demand_features(decomposition.checkpoint())
+    return pca.standardize_demand_features(keep(decomposition))
 
 
 def standardize_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,17 +141,19 @@ def resolve_sales(clean: DataFrame, dim_stores: DataFrame, dim_date: DataFrame)
     return on_calendar.select("store_id", F.col("date").alias("date_id"), "revenue", "transactions")
 
 
-def first_load(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Lazy first-batch warehouse from raw inputs: clean tables, dimensions and fact.
+def first_load(spark: SparkSession, raw: dict[str, DataFrame], dim_regions: DataFrame | None = None,
+               dim_stores: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Lazy first-batch warehouse from raw inputs: dimensions, calendar and fact.
 
     The loaders go straight from normalised rows to key-unique rows in one grouped
-    step each, failing on a key with two different rows.
+    step each, failing on a key with two different rows. Already materialised
+    dimensions can be passed in.
     """
     regions = normalise_regions(raw["regions"])
     stores = normalise_stores(raw["stores"])
     sales = normalise_sales(raw["sales"])
-    dim_regions = load_dim_regions(regions)
-    dim_stores = load_dim_stores(stores, dim_regions)
+    dim_regions = dim_regions if dim_regions is not None else load_dim_regions(regions)
+    dim_stores = dim_stores if dim_stores is not None else load_dim_stores(stores, dim_regions)
     dim_date = load_dim_date(spark)
     fact = load_fact_sales(sales, dim_stores, dim_date)
     # The same rows before the uniqueness step: enough for order statistics such as

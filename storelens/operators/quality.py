@@ -135,9 +135,10 @@ def audit_types(raw: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def audit_raw_inputs(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame:
+def audit_raw_inputs(spark: SparkSession, raw: dict[str, DataFrame],
+                     clean: dict[str, DataFrame] | None = None) -> DataFrame:
     """All audits as one (table_name, rule, violations) report."""
-    clean = clean_layer(raw)
+    clean = clean or clean_layer(raw)
     not_null = audit_not_null(raw).select(
         "table_name", F.concat(F.lit("not_null."), "column_name").alias("rule"), "violations")
     keys = audit_keys(raw, clean)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.distributions import normal_two_sided
 from storelens.operators.stats.regression import plain
+from storelens.session import keep
 
 Z_975 = 1.959963984540054
 
@@ -179,7 +180,7 @@ def fit_random_intercept(df: DataFrame, y: str, numeric: list[str], categorical:
               for c in categorical}
     frame, terms, names = design(df.dropna(subset=[y, group] + numeric + list(categorical)),
                                  y, numeric, categorical, group, levels)
-    moments = group_moments(frame, names).checkpoint()
+    moments = keep(group_moments(frame, names))
     z = names + ["_y"]
     m = len(z)
     p = len(terms)

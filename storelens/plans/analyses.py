@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from storelens.operators import marts
 from storelens.operators.stats import anova, mixed, pca, regression
 from storelens.plans.build import mart_inputs
+from storelens.session import keep
 from storelens.sources.warehouse import Warehouse
 
 
 def region_aov_tests(wh: Warehouse, alpha: float = 0.05) -> DataFrame:
     inputs = mart_inputs(wh)
     observations = marts.aov_observations(inputs.star_90)
-    moments = anova.group_moments(observations, "aov", "region").checkpoint()
+    moments = keep(anova.group_moments(observations, "aov", "region"))
     wh.write("anova_aov_region", anova.anova_from_moments(moments).coalesce(1))
     wh.write("tukey_aov_region", anova.tukey_hsd(None, "aov", "region", alpha, moments=moments))
     return wh.read("anova_aov_region")
@@ -33,7 +34,7 @@ def region_aov_tests(wh: Warehouse, alpha: float = 0.05) -> DataFrame:
 def income_effect_analysis(wh: Warehouse) -> DataFrame:
     spark = wh.spark
     inputs = mart_inputs(wh)
-    cells = marts.aov_by_store_age(inputs.star_90, inputs.anchor.window_year_start).checkpoint()
+    cells = keep(marts.aov_by_store_age(inputs.star_90, inputs.anchor.window_year_start))
     wh.write("aov_by_store_age", cells)
     dummies = regression.store_age_dummies(wh.read("aov_by_store_age"))
     plain_fit = regression.ols_aov_income(dummies)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, loading, marts, quality, reporting, star
 from storelens.operators.cleaning import DuplicateKeyError
-from storelens.session import ensure_checkpoint_dir
+from storelens.session import ensure_checkpoint_dir, keep, materialize
 from storelens.sources.warehouse import FACT_PARTITION, Warehouse
 
 MART_NAMES = ["sales_region_month", "avg_check_ci_region_last90", "sales_cohort_region", "sales_region_last90"]
@@ -59,9 +59,10 @@ def refresh_marts(wh: Warehouse) -> MartInputs:
     return inputs
 
 
-def audit_before_load(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
+def audit_before_load(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
+                      clean: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the audit report of the raw inputs and stop when a clean key repeats."""
-    report = quality.audit_raw_inputs(spark, raw)
+    report = quality.audit_raw_inputs(spark, raw, clean)
     rows = report.collect()
     stored = spark.createDataFrame(rows, report.schema)
     wh.write("audit_raw_inputs", stored.coalesce(1))
@@ -77,11 +78,14 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str) -
     """
     ensure_checkpoint_dir(spark)
     wh = Warehouse(spark, root)
-    audit_before_load(spark, raw, wh)
+    # The clean layer is computed once, into the shared checkpoint folder: the audit
+    # reads it to decide whether the build may go on, and staging copies it.
+    clean = {table: materialize(df, "clean-" + table) for table, df in quality.clean_layer(raw).items()}
+    audit_before_load(spark, raw, wh, clean)
 
-    wh.write("stg_regions", cleaning.clean_regions(raw["regions"]))
-    wh.write("stg_stores", cleaning.clean_stores(raw["stores"]))
-    wh.write("stg_sales", cleaning.clean_sales(raw["sales"]))
+    wh.write("stg_regions", clean["regions"])
+    wh.write("stg_stores", clean["stores"])
+    wh.write("stg_sales", clean["sales"])
 
     wh.write("dim_regions", loading.load_dim_regions(wh.read("stg_regions")))
     wh.write("dim_stores", loading.load_dim_stores(wh.read("stg_stores"), wh.read("dim_regions")))
@@ -117,7 +121,7 @@ def upsert_regions(wh: Warehouse, raw_regions: DataFrame) -> DataFrame:
     their id, new names get the next ids. Returns the merged dimension (materialised)."""
     batch = _batch_unique(cleaning.normalise_regions(raw_regions), ["region"], "regions")
     existing = wh.read("dim_regions")
-    merged = loading.load_dim_regions(batch, existing).checkpoint()
+    merged = materialize(loading.load_dim_regions(batch, existing), "dim-regions")
     wh.write("dim_regions", merged)
     return wh.read("dim_regions")
 
@@ -125,7 +129,7 @@ def upsert_regions(wh: Warehouse, raw_regions: DataFrame) -> DataFrame:
 def upsert_stores(wh: Warehouse, raw_stores: DataFrame) -> DataFrame:
     """Apply a stores batch resolved against the current region dimension."""
     batch = _batch_unique(cleaning.normalise_stores(raw_stores), ["store_id"], "stores")
-    merged = loading.load_dim_stores(batch, wh.read("dim_regions"), wh.read("dim_stores")).checkpoint()
+    merged = materialize(loading.load_dim_stores(batch, wh.read("dim_regions"), wh.read("dim_stores")), "dim-stores")
     wh.write("dim_stores", merged)
     return wh.read("dim_stores")
 
@@ -143,13 +147,13 @@ def upsert_fact(wh: Warehouse, batch: DataFrame) -> list:
     Returns the list of months rewritten. The months of the batch are a short list
     (one entry per calendar month), so they drive partition pruning as literals.
     """
-    batch = batch.checkpoint()
+    batch = keep(batch)
     months = [r[0] for r in batch.select(F.trunc("date_id", "month")).distinct().collect()]
     if not months:
         return []
     fact = wh.read("fact_sales").filter(F.col(FACT_PARTITION).isin(months))
-    merged = loading.upsert(fact.select("store_id", "date_id", "revenue", "transactions"), batch,
-                            ["store_id", "date_id"]).checkpoint()
+    merged = materialize(loading.upsert(fact.select("store_id", "date_id", "revenue", "transactions"), batch,
+                                        ["store_id", "date_id"]), "fact-months")
     wh.overwrite_fact_months(merged)
     return months
 
@@ -212,15 +216,15 @@ def incremental_region_month_refresh(spark: SparkSession, raw_batch: dict[str, D
     their unaffected regions carried over as stored.
     """
     ensure_checkpoint_dir(spark)
-    stores_before = wh.read("dim_stores").checkpoint()
+    stores_before = materialize(wh.read("dim_stores"), "dim-stores-before")
     upsert_regions(wh, raw_batch["regions"])
     stores_after = upsert_stores(wh, raw_batch["stores"])
-    batch = resolved_sales_batch(wh, raw_batch["sales"]).checkpoint()
-    changed = changed_fact_rows(wh.read("fact_sales"), batch).checkpoint()
+    batch = keep(resolved_sales_batch(wh, raw_batch["sales"]))
+    changed = materialize(changed_fact_rows(wh.read("fact_sales"), batch), "changed-rows")
     upsert_fact(wh, batch)
     fact_after = wh.read("fact_sales")
     regions = wh.read("dim_regions")
-    affected = affected_region_months(changed, fact_after, stores_before, stores_after, regions).checkpoint()
+    affected = keep(affected_region_months(changed, fact_after, stores_before, stores_after, regions))
     return rewrite_region_months(wh, affected)
 
 
@@ -236,7 +240,7 @@ def rewrite_region_months(wh: Warehouse, affected: DataFrame) -> DataFrame:
         in_months = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
         stored = wh.read("sales_region_month").filter(in_months)
         kept = stored.join(affected, ["region", "year", "month"], "left_anti")
-        wh.overwrite_region_months(kept.unionByName(recomputed).checkpoint())
+        wh.overwrite_region_months(materialize(kept.unionByName(recomputed), "region-months"))
     return wh.read("sales_region_month")
 
 

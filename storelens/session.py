@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution coalesces small shuffles and
 # splits skewed join partitions at run time; dates are compared in UTC.
@@ -80,3 +81,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/storelens/{purpose}/{new_run_id()}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write `df` once to a fresh folder under the shared checkpoint folder and read it
+    back: one job, and the result no longer depends on the tables it came from (so
+    those may be overwritten, and a lost executor never recomputes it)."""
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Keep a small intermediate that several actions reuse (memory, then disk).
+
+    Lost blocks are recomputed from the lineage, so this is safe on executor loss."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

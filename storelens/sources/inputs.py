@@ -39,7 +39,7 @@ def read_input(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
         for f in schema.fields:
             raw = F.col(f.name)
             if f.dataType.typeName() == "date":
-                value = F.try_to_date(raw, F.lit("yyyy-MM-dd"))
+                value = F.try_to_date(raw, "yyyy-MM-dd")
             elif f.dataType.typeName() == "string":
                 value = raw
             else:
