@@ -518,3 +518,9 @@ def regional_variance_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_profile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price- and volume-driven regions (loadings and scores written beside it)."""
     return analyses.demand_profile_analysis(_built(spark, data_dir))
+
+
+def weekday_profile_last90(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily revenue, traffic and check per region and ISO weekday, last 90 days."""
+    wh = FirstBatch.read(spark, data_dir)
+    return marts.weekday_profile(wh.star_90(), wh.tables["dim_date"])

@@ -95,3 +95,20 @@ def revenue_observations(star_window: DataFrame, year_start) -> DataFrame:
 def aov_observations(star_window: DataFrame) -> DataFrame:
     """One row per store-day: region and average check (null without transactions)."""
     return star_window.select("region", average_check().alias("aov"))
+
+
+def weekday_profile(star_window: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Mean daily revenue, transactions and check per region and ISO weekday.
+
+    The weekday comes from the calendar dimension (Monday 1 to Sunday 7), joined on
+    the fixed-size calendar; store-days are averaged directly, and the check of a
+    weekday is its revenue over its transactions (null without transactions).
+    """
+    days = star_window.join(F.broadcast(dim_date.select("date_id", "weekday")), "date_id")
+    return (days.groupBy("region", "weekday")
+            .agg(mean_money("revenue").alias("avg_revenue"),
+                 F.avg("transactions").alias("avg_transactions"),
+                 F.sum("revenue").alias("_rev"), F.sum("transactions").alias("_tx"),
+                 F.count(F.lit(1)).alias("n_rows"))
+            .select("region", "weekday", "avg_revenue", "avg_transactions",
+                    ratio_or_null("_rev", "_tx").alias("avg_check"), "n_rows"))
