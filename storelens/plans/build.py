@@ -107,19 +107,34 @@ def restart_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str)
 
 # Second batch -------------------------------------------------------------------
 
-def _batch_unique(df: DataFrame, keys: list[str], table: str) -> DataFrame:
-    """Cleaned batch rows, one per key; a key with different rows rejects the batch."""
-    conflicts = (df.groupBy(*keys).agg(cleaning.key_conflict([c for c in df.columns if c not in keys]).alias("c"))
-                 .filter("c").limit(1).count())
-    if conflicts:
-        raise DuplicateKeyError(f"{table} batch: a key of ({', '.join(keys)}) holds different rows")
-    return df.distinct()
+BATCH_KEYS = {"regions": ["region"], "stores": ["store_id"], "sales": ["store_id", "date"]}
+
+
+def normalised_batch(raw_batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The cleaning rules of the first batch applied to a delivery (not deduplicated)."""
+    return {"regions": cleaning.normalise_regions(raw_batch["regions"]),
+            "stores": cleaning.normalise_stores(raw_batch["stores"]),
+            "sales": cleaning.normalise_sales(raw_batch["sales"])}
+
+
+def validate_batch(raw_batch: dict[str, DataFrame]) -> None:
+    """Reject a delivery in which a cleaned key of any table repeats with different
+    values, before anything is applied: one action over the three tables."""
+    checks = []
+    for table, df in normalised_batch(raw_batch).items():
+        keys = BATCH_KEYS[table]
+        grouped = df.groupBy(*keys).agg(cleaning.key_conflict([c for c in df.columns if c not in keys]).alias("c"))
+        checks.append(grouped.agg(F.count_if("c").alias("n")).select(F.lit(table).alias("t"), "n"))
+    bad = [(r["t"], r["n"]) for r in reduce(lambda a, b: a.unionByName(b), checks).collect() if r["n"]]
+    if bad:
+        detail = ", ".join(f"{t}: {n} keys" for t, n in bad)
+        raise DuplicateKeyError(f"batch rejected: cleaned keys repeat with different values ({detail})")
 
 
 def upsert_regions(wh: Warehouse, raw_regions: DataFrame) -> DataFrame:
     """Apply a regions batch: known names get the batch's population and income and keep
     their id, new names get the next ids. Returns the merged dimension (materialised)."""
-    batch = _batch_unique(cleaning.normalise_regions(raw_regions), ["region"], "regions")
+    batch = cleaning.normalise_regions(raw_regions)
     existing = wh.read("dim_regions")
     merged = materialize(loading.load_dim_regions(batch, existing), "dim-regions")
     wh.write("dim_regions", merged)
@@ -128,16 +143,16 @@ def upsert_regions(wh: Warehouse, raw_regions: DataFrame) -> DataFrame:
 
 def upsert_stores(wh: Warehouse, raw_stores: DataFrame) -> DataFrame:
     """Apply a stores batch resolved against the current region dimension."""
-    batch = _batch_unique(cleaning.normalise_stores(raw_stores), ["store_id"], "stores")
+    batch = cleaning.normalise_stores(raw_stores)
     merged = materialize(loading.load_dim_stores(batch, wh.read("dim_regions"), wh.read("dim_stores")), "dim-stores")
     wh.write("dim_stores", merged)
     return wh.read("dim_stores")
 
 
 def resolved_sales_batch(wh: Warehouse, raw_sales: DataFrame) -> DataFrame:
-    """A sales batch cleaned, deduplicated (rejecting conflicting keys) and resolved
+    """A sales batch cleaned, deduplicated (failing on conflicting keys) and resolved
     against the stored store dimension and calendar, in the fact's columns."""
-    batch = _batch_unique(cleaning.normalise_sales(raw_sales), ["store_id", "date"], "sales")
+    batch = cleaning.unique_on_key(cleaning.normalise_sales(raw_sales), ["store_id", "date"], "sales")
     return loading.resolve_sales(batch, wh.read("dim_stores"), wh.read("dim_date"))
 
 
@@ -159,15 +174,24 @@ def upsert_fact(wh: Warehouse, batch: DataFrame) -> list:
 
 
 def incremental_load(spark: SparkSession, raw_batch: dict[str, DataFrame], wh: Warehouse) -> Warehouse:
-    """Apply a second delivery (regions, then stores, then sales) and recompute the marts."""
-    ensure_checkpoint_dir(spark)
-    upsert_regions(wh, raw_batch["regions"])
-    upsert_stores(wh, raw_batch["stores"])
-    upsert_fact(wh, resolved_sales_batch(wh, raw_batch["sales"]))
-    refresh_marts(wh)
+    """Apply a second delivery (regions, then stores, then sales) and bring the marts
+    up to date: the all-history region-month mart by rewriting only the region-months
+    the delivery affected, the three trailing-window marts by recomputing them at the
+    new anchor (they read only the months of their windows)."""
+    apply_second_batch(spark, raw_batch, wh)
+    refresh_window_marts(wh)
     return wh
 
 
+def refresh_window_marts(wh: Warehouse) -> MartInputs:
+    """Recompute the interval, cohort and decomposition marts at the fact's anchor."""
+    inputs = mart_inputs(wh)
+    wh.write("avg_check_ci_region_last90", marts.avg_check_ci(inputs.star_90))
+    wh.write("sales_cohort_region", marts.cohort_revenue(inputs.star_year))
+    wh.write("sales_region_last90", marts.revenue_decomposition(inputs.star_90))
+    return inputs
+
+
 # Region-month mart ---------------------------------------------------------------
 
 def refresh_sales_region_month(wh: Warehouse) -> DataFrame:
@@ -178,8 +202,12 @@ def refresh_sales_region_month(wh: Warehouse) -> DataFrame:
     return wh.read("sales_region_month")
 
 
-def changed_fact_rows(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows that insert a key or change its revenue or transactions."""
+def changed_fact_rows(fact: DataFrame, batch: DataFrame, months: list | None = None) -> DataFrame:
+    """Batch rows that insert a key or change its revenue or transactions.
+
+    With `months` (the batch's months) only those fact partitions are read."""
+    if months is not None and FACT_PARTITION in fact.columns:
+        fact = fact.filter(F.col(FACT_PARTITION).isin(months))
     old = fact.select("store_id", "date_id", F.col("revenue").alias("_r"), F.col("transactions").alias("_t"))
     joined = batch.join(old, ["store_id", "date_id"], "left")
     changed = (F.col("_r").isNull() | (F.col("_r") != F.col("revenue")) | (F.col("_t") != F.col("transactions")))
@@ -207,25 +235,36 @@ def affected_region_months(changed: DataFrame, fact_after: DataFrame, stores_bef
     return by_rows.unionByName(moved_months).distinct()
 
 
-def incremental_region_month_refresh(spark: SparkSession, raw_batch: dict[str, DataFrame],
-                                     wh: Warehouse) -> DataFrame:
-    """Apply the second delivery and bring the stored region-month mart up to date by
-    recomputing only the region-months the delivery affected.
-
-    The mart is partitioned by year and month; affected months are rewritten with
-    their unaffected regions carried over as stored.
-    """
+def apply_second_batch(spark: SparkSession, raw_batch: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Upsert a delivery into the dimensions and fact and rewrite the affected
+    region-months of the stored region-month mart; returns the stored mart."""
     ensure_checkpoint_dir(spark)
+    validate_batch(raw_batch)
     stores_before = materialize(wh.read("dim_stores"), "dim-stores-before")
     upsert_regions(wh, raw_batch["regions"])
     stores_after = upsert_stores(wh, raw_batch["stores"])
     batch = keep(resolved_sales_batch(wh, raw_batch["sales"]))
-    changed = materialize(changed_fact_rows(wh.read("fact_sales"), batch), "changed-rows")
+    months = [r[0] for r in batch.select(F.trunc("date_id", "month")).distinct().collect()]
+    changed = materialize(changed_fact_rows(wh.read("fact_sales"), batch, months), "changed-rows")
     upsert_fact(wh, batch)
     fact_after = wh.read("fact_sales")
     regions = wh.read("dim_regions")
     affected = keep(affected_region_months(changed, fact_after, stores_before, stores_after, regions))
-    return rewrite_region_months(wh, affected)
+    mart = rewrite_region_months(wh, affected)
+    batch.unpersist()
+    affected.unpersist()
+    return mart
+
+
+def incremental_region_month_refresh(spark: SparkSession, raw_batch: dict[str, DataFrame],
+                                     wh: Warehouse) -> DataFrame:
+    """Apply the second delivery and bring the stored region-month mart up to date by
+    recomputing only the region-months the delivery affected.
+
+    The mart is partitioned by year and month; affected months are rewritten with
+    their unaffected regions carried over as stored.
+    """
+    return apply_second_batch(spark, raw_batch, wh)
 
 
 def rewrite_region_months(wh: Warehouse, affected: DataFrame) -> DataFrame:

@@ -129,3 +129,18 @@ def test_upsert_is_idempotent(spark):
     batch = once.filter("store_id = 1 and date_id = date'2024-12-31'")
     twice = loading.upsert(once, batch, ["store_id", "date_id"])
     assert rows(once) == rows(twice)
+
+
+def test_conflicting_batch_is_rejected_before_anything_is_applied(spark):
+    from storelens.plans import build
+    from storelens.session import scratch_folder
+    from storelens.sources.inputs import read_batch
+    folder = write_delivery(spark, regions2=[("Aaa", 1, D("1.00"))],
+                            sales2=[(1, dt.date(2024, 12, 31), D("200.00"), 10),
+                                    (1, dt.date(2024, 12, 31), D("201.00"), 10)])
+    wh = build.build_warehouse(spark, read_batch(spark, folder), scratch_folder(spark, "test-reject"))
+    before = rows(wh.read("dim_regions"))
+    with pytest.raises(DuplicateKeyError):
+        build.incremental_load(spark, read_batch(spark, folder, "second"), wh)
+    assert rows(wh.read("dim_regions")) == before
+    assert wh.read_fact().count() == 9

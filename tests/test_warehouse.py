@@ -38,13 +38,21 @@ def test_restart_after_partial_run_equals_one_build(spark, sample_dir):
 def test_incremental_mart_refresh_equals_full_recompute(spark, sample_dir):
     raw = read_batch(spark, sample_dir)
     wh = build.build_warehouse(spark, raw, scratch_folder(spark, "test-incremental"))
-    refreshed = build.incremental_region_month_refresh(spark, read_batch(spark, sample_dir, "second"), wh)
-    full = build.refresh_sales_region_month(build.build_warehouse(
-        spark, raw, scratch_folder(spark, "test-full")))
-    assert not same_rows(refreshed.collect(), full.collect())  # the batch changed some months
-    merged = build.build_warehouse(spark, raw, scratch_folder(spark, "test-merged"))
-    build.incremental_load(spark, read_batch(spark, sample_dir, "second"), merged)
-    assert same_rows(refreshed.collect(), merged.read("sales_region_month").collect())
+    before = wh.read("sales_region_month").collect()
+    refreshed = build.incremental_region_month_refresh(spark, read_batch(spark, sample_dir, "second"), wh).collect()
+    assert not same_rows(refreshed, before)  # the batch changed some months
+    full = build.refresh_sales_region_month(wh).collect()  # a full recompute on the merged fact
+    assert same_rows(refreshed, full)
+
+
+def test_incremental_load_marts_equal_a_full_refresh(spark, sample_dir):
+    raw = read_batch(spark, sample_dir)
+    wh = build.build_warehouse(spark, raw, scratch_folder(spark, "test-load"))
+    build.incremental_load(spark, read_batch(spark, sample_dir, "second"), wh)
+    stored = {name: wh.read(name).collect() for name in build.MART_NAMES}
+    build.refresh_marts(wh)
+    for name in build.MART_NAMES:
+        assert same_rows(stored[name], wh.read(name).collect()), name
 
 
 def test_applying_the_second_batch_twice_changes_nothing(spark, sample_dir):
