@@ -39,11 +39,9 @@ class FirstBatch:
         shared checkpoint folder, since every later step joins them."""
         ensure_checkpoint_dir(spark)
         raw = read_batch(spark, data_dir, "first")
-        tables = first_load(spark, raw)
-        dim_regions = keep(tables["dim_regions"])
+        dim_regions = keep(loading.load_dim_regions(cleaning.normalise_regions(raw["regions"])))
         dim_stores = keep(loading.load_dim_stores(cleaning.normalise_stores(raw["stores"]), dim_regions))
-        tables = first_load(spark, raw, dim_regions=dim_regions, dim_stores=dim_stores)
-        return cls(spark, raw, tables)
+        return cls(spark, raw, first_load(spark, raw, dim_regions=dim_regions, dim_stores=dim_stores))
 
     @property
     def fact(self) -> DataFrame:

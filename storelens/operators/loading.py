@@ -64,16 +64,21 @@ def assign_keys(existing: DataFrame | None, incoming: DataFrame, natural_key: st
 
 
 def load_dim_regions(clean: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Region dimension: ids from `assign_keys`, population and income upserted by name.
+    """Region dimension: ids as `assign_keys` gives them, population and income upserted
+    by name. The unique rows are numbered directly, without a join back to their names.
 
     `clean` must hold each region once; a name with two different rows fails the load.
     """
+    cols = ["region_id", "region", "population", "avg_income"]
     source = unique_on_key(clean, ["region"], "regions")
-    ids = assign_keys(existing, source, "region", "region_id")
-    incoming = source.join(ids, "region").select("region_id", "region", "population", "avg_income")
     if existing is None:
-        return incoming
-    return upsert(existing.select("region_id", "region", "population", "avg_income"), incoming, ["region"])
+        return dense_ids(source, "region", "region_id").select(*cols)
+    known_ids = existing.select("region", "region_id")
+    known = source.join(known_ids, "region").select(*cols)
+    new = source.join(known_ids.select("region"), "region", "left_anti")
+    top = existing.agg(F.max("region_id")).first()[0] or 0
+    fresh = dense_ids(new, "region", "region_id", offset=int(top)).select(*cols)
+    return upsert(existing.select(*cols), known.unionByName(fresh), ["region"])
 
 
 def resolve_stores(clean: DataFrame, dim_regions: DataFrame) -> DataFrame:

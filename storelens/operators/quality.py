@@ -141,11 +141,10 @@ def audit_raw_inputs(spark: SparkSession, raw: dict[str, DataFrame],
     clean = clean or clean_layer(raw)
     not_null = audit_not_null(raw).select(
         "table_name", F.concat(F.lit("not_null."), "column_name").alias("rule"), "violations")
-    keys = audit_keys(raw, clean)
-    key_nulls = keys.select("table_name", F.concat(F.lit("key_nulls."), "layer").alias("rule"),
-                            F.col("null_keys").alias("violations"))
-    key_dups = keys.select("table_name", F.concat(F.lit("key_duplicates."), "layer").alias("rule"),
-                           F.col("duplicate_keys").alias("violations"))
+    keys = audit_keys(raw, clean).select("table_name", "layer", F.explode(F.array(
+        F.struct(F.lit("key_nulls.").alias("p"), F.col("null_keys").alias("v")),
+        F.struct(F.lit("key_duplicates.").alias("p"), F.col("duplicate_keys").alias("v")))).alias("k"))
+    key_rules = keys.select("table_name", F.concat("k.p", "layer").alias("rule"), F.col("k.v").alias("violations"))
     fks = audit_foreign_keys(spark, raw, clean).select(
         F.col("child_table").alias("table_name"), F.concat(F.lit("foreign_key."), "child_column").alias("rule"),
         F.col("orphan_rows").alias("violations"))
@@ -156,7 +155,7 @@ def audit_raw_inputs(spark: SparkSession, raw: dict[str, DataFrame],
         F.concat(F.when(F.col("column_name").isin(*decimal_cols), F.lit("precision."))
                  .otherwise(F.lit("max_length.")), "column_name").alias("rule"),
         "violations")
-    return _union_all([not_null, key_nulls, key_dups, fks, rules, types])
+    return _union_all([not_null, key_rules, fks, rules, types])
 
 
 def clean_key_violations(report: DataFrame) -> list[tuple[str, int]]:
