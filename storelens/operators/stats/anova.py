@@ -20,6 +20,9 @@ from storelens.functions.distributions import f_upper_tail_col, studentized_rang
 # installation of this package.
 cloudpickle.register_pickle_by_value(distributions)
 
+# Largest number of groups whose moment table is broadcast to build the pairs.
+MAX_BROADCAST_GROUPS = 100_000
+
 
 def group_moments(df: DataFrame, value: str, group: str) -> DataFrame:
     """(group, n, mean, var) over rows with a non-null value; var is 0 for one-row groups."""
@@ -85,7 +88,10 @@ def tukey_hsd(df: DataFrame, value: str = "aov", group: str = "region", alpha: f
 
     a = moments.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("m1"))
     b = moments.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("m2"))
-    pairs = a.join(F.broadcast(b), F.col("group1") < F.col("group2"))
+    # The moment table has exactly k rows (counted above): broadcast it while that is
+    # small, otherwise let Spark plan an ordinary join.
+    right = F.broadcast(b) if k <= MAX_BROADCAST_GROUPS else b
+    pairs = a.join(right, F.col("group1") < F.col("group2"))
     se = F.sqrt(F.lit(mse) / 2.0 * (1.0 / F.col("n1") + 1.0 / F.col("n2")))
     meandiff = F.col("m2") - F.col("m1")
 

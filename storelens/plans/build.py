@@ -13,6 +13,7 @@ batch touches are rewritten.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -49,13 +50,25 @@ def mart_inputs(wh: Warehouse) -> MartInputs:
                                                                                    "transactions"))
 
 
+def run_together(tasks: list) -> list:
+    """Run independent Spark actions from a few threads, so that small jobs share the
+    cluster's cores instead of queueing; the first error is raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(4, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def refresh_marts(wh: Warehouse) -> MartInputs:
     """Recompute the four marts from the stored fact and dimensions (full refresh)."""
     inputs = mart_inputs(wh)
-    wh.write_region_month(marts.sales_region_month(inputs.star_all))
-    wh.write("avg_check_ci_region_last90", marts.avg_check_ci(inputs.star_90))
-    wh.write("sales_cohort_region", marts.cohort_revenue(inputs.star_year))
-    wh.write("sales_region_last90", marts.revenue_decomposition(inputs.star_90))
+    run_together([
+        lambda: wh.write_region_month(marts.sales_region_month(inputs.star_all)),
+        lambda: wh.write("avg_check_ci_region_last90", marts.avg_check_ci(inputs.star_90)),
+        lambda: wh.write("sales_cohort_region", marts.cohort_revenue(inputs.star_year)),
+        lambda: wh.write("sales_region_last90", marts.revenue_decomposition(inputs.star_90)),
+    ])
     return inputs
 
 
@@ -80,16 +93,15 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str) -
     wh = Warehouse(spark, root)
     # The clean layer is computed once, into the shared checkpoint folder: the audit
     # reads it to decide whether the build may go on, and staging copies it.
-    clean = {table: materialize(df, "clean-" + table) for table, df in quality.clean_layer(raw).items()}
+    layer = quality.clean_layer(raw)
+    tables = list(layer)
+    clean = dict(zip(tables, run_together([lambda t=t: materialize(layer[t], "clean-" + t) for t in tables])))
     audit_before_load(spark, raw, wh, clean)
 
-    wh.write("stg_regions", clean["regions"])
-    wh.write("stg_stores", clean["stores"])
-    wh.write("stg_sales", clean["sales"])
-
+    run_together([lambda t=t: wh.write("stg_" + t, clean[t]) for t in tables]
+                 + [lambda: wh.write("dim_date", loading.load_dim_date(spark))])
     wh.write("dim_regions", loading.load_dim_regions(wh.read("stg_regions")))
     wh.write("dim_stores", loading.load_dim_stores(wh.read("stg_stores"), wh.read("dim_regions")))
-    wh.write("dim_date", loading.load_dim_date(spark))
     wh.write_fact(loading.load_fact_sales(wh.read("stg_sales"), wh.read("dim_stores"), wh.read("dim_date")))
     refresh_marts(wh)
     return wh
@@ -186,9 +198,11 @@ def incremental_load(spark: SparkSession, raw_batch: dict[str, DataFrame], wh: W
 def refresh_window_marts(wh: Warehouse) -> MartInputs:
     """Recompute the interval, cohort and decomposition marts at the fact's anchor."""
     inputs = mart_inputs(wh)
-    wh.write("avg_check_ci_region_last90", marts.avg_check_ci(inputs.star_90))
-    wh.write("sales_cohort_region", marts.cohort_revenue(inputs.star_year))
-    wh.write("sales_region_last90", marts.revenue_decomposition(inputs.star_90))
+    run_together([
+        lambda: wh.write("avg_check_ci_region_last90", marts.avg_check_ci(inputs.star_90)),
+        lambda: wh.write("sales_cohort_region", marts.cohort_revenue(inputs.star_year)),
+        lambda: wh.write("sales_region_last90", marts.revenue_decomposition(inputs.star_90)),
+    ])
     return inputs
 
 
