@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import month_start, region_group, store_age
+from storelens.functions.columns import region_group, store_age
 from storelens.schemas import WINDOW_DAYS, WINDOW_MONTHS
 
 
@@ -94,8 +94,3 @@ def sales_star(fact: DataFrame, dim_stores: DataFrame, dim_regions: DataFrame) -
     return (fact.join(stores, "store_id").join(regions, "region_id")
             .select("store_id", "date_id", "revenue", "transactions", "city", "opening_date",
                     "region", "population", "avg_income"))
-
-
-def with_cohort_months(star: DataFrame) -> DataFrame:
-    """Add cohort_month (month of opening, null when unknown) and sales_month."""
-    return star.withColumn("cohort_month", month_start("opening_date")).withColumn("sales_month", month_start("date_id"))
