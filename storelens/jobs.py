@@ -522,3 +522,8 @@ def weekday_profile_last90(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily revenue, traffic and check per region and ISO weekday, last 90 days."""
     wh = FirstBatch.read(spark, data_dir)
     return marts.weekday_profile(wh.star_90(), wh.tables["dim_date"])
+
+
+def region_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth of revenue and transactions per region and month."""
+    return reporting.region_yoy_growth(marts.sales_region_month(FirstBatch.read(spark, data_dir).star()))

@@ -105,3 +105,17 @@ def cohort_benchmark(star_all: DataFrame, year_start) -> DataFrame:
         "store_id", "sales_month", "region_group", "age_months", "store_avg_revenue", "peer_avg_revenue",
         "peer_count",
         F.when(F.col("peer_avg_revenue") != 0, F.col("store_avg_revenue") / F.col("peer_avg_revenue")).alias("ratio"))
+
+
+def region_yoy_growth(region_month: DataFrame) -> DataFrame:
+    """Revenue and transaction growth of each region-month over the same month a year
+    earlier, from the region-month mart; null when that month has no row or a zero
+    total. The earlier month is found by an equi-join on (region, year - 1, month)."""
+    before = region_month.select("region", (F.col("year") + 1).alias("year"), "month",
+                                 F.col("total_revenue").alias("_rev"), F.col("total_transactions").alias("_tx"))
+    joined = region_month.join(before, ["region", "year", "month"], "left")
+    return joined.select(
+        "region", "year", "month", "total_revenue", "total_transactions",
+        F.when(F.col("_rev") != 0, F.col("total_revenue").cast("double") / F.col("_rev").cast("double") - 1)
+        .alias("revenue_growth"),
+        F.when(F.col("_tx") != 0, F.col("total_transactions") / F.col("_tx") - 1).alias("transactions_growth"))
