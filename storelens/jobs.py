@@ -106,11 +106,6 @@ def load_dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return FirstBatch.read(spark, data_dir).dim_stores
 
 
-def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse calendar (a fixed span, the same for every input)."""
-    return loading.load_dim_date(spark)
-
-
 def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily store sales fact of the first load."""
     return FirstBatch.read(spark, data_dir).fact

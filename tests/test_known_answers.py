@@ -242,3 +242,16 @@ def test_constant_feature_is_an_error(spark):
     df = spark.createDataFrame([("a", 1.0, 2.0), ("b", 1.0, 3.0)], "region string, total_transactions double, avg_check double")
     with pytest.raises(ValueError):
         pca.standardize_demand_features(df)
+
+
+def test_calendar_spans_2015_to_2030_with_iso_weekdays(spark):
+    import datetime as dt
+
+    from storelens.operators.loading import load_dim_date
+    cal = load_dim_date(spark)
+    assert cal.count() == 5844
+    row = cal.filter("date_id = date'2024-01-07'").first()
+    assert (row["year"], row["quarter"], row["month"], row["day"], row["weekday"]) == (2024, 1, 1, 7, 7)
+    assert cal.agg({"date_id": "min"}).first()[0] == dt.date(2015, 1, 1)
+    assert cal.agg({"date_id": "max"}).first()[0] == dt.date(2030, 12, 31)
+    assert cal.filter("date_id = date'2024-01-08'").first()["weekday"] == 1
