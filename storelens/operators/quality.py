@@ -135,12 +135,35 @@ def audit_types(raw: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
+def value_rules(table: str) -> list[tuple[str, F.Column]]:
+    """(rule, violation condition) of every per-row rule of a raw table, in report order."""
+    rules = [(f"not_null.{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS[table]]
+    if table == "sales":
+        rules += [("revenue_nonneg", F.col("revenue") < 0), ("transactions_nonneg", F.col("transactions") < 0)]
+    rules += [(f"max_length.{c}", longer_than(c, MAX_TEXT_LENGTH)) for t, c in TEXT_LIMITS if t == table]
+    rules += [(f"precision.{c}", exceeds_decimal(c, p, s)) for t, c, p, s in DECIMAL_LIMITS if t == table]
+    return rules
+
+
+def _value_report(df: DataFrame, table: str) -> DataFrame:
+    """All per-row rules of one raw table counted in a single scan."""
+    rules = value_rules(table)
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, cond) in enumerate(rules)])
+    pairs = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").cast("bigint").alias("violations"))
+                      for i, (name, _) in enumerate(rules)])
+    return counts.select(F.explode(pairs).alias("x")).select(F.lit(table).alias("table_name"), "x.rule",
+                                                             "x.violations")
+
+
 def audit_raw_inputs(spark: SparkSession, raw: dict[str, DataFrame],
                      clean: dict[str, DataFrame] | None = None) -> DataFrame:
-    """All audits as one (table_name, rule, violations) report."""
+    """All audits as one (table_name, rule, violations) report.
+
+    Each raw table is scanned once for all of its per-row rules (nulls, signs, text
+    lengths, decimal sizes) and once for its key count; the clean tables once each.
+    """
     clean = clean or clean_layer(raw)
-    not_null = audit_not_null(raw).select(
-        "table_name", F.concat(F.lit("not_null."), "column_name").alias("rule"), "violations")
+    values = [_value_report(raw[t], t) for t in TABLE_ORDER]
     keys = audit_keys(raw, clean).select("table_name", "layer", F.explode(F.array(
         F.struct(F.lit("key_nulls.").alias("p"), F.col("null_keys").alias("v")),
         F.struct(F.lit("key_duplicates.").alias("p"), F.col("duplicate_keys").alias("v")))).alias("k"))
@@ -148,14 +171,7 @@ def audit_raw_inputs(spark: SparkSession, raw: dict[str, DataFrame],
     fks = audit_foreign_keys(spark, raw, clean).select(
         F.col("child_table").alias("table_name"), F.concat(F.lit("foreign_key."), "child_column").alias("rule"),
         F.col("orphan_rows").alias("violations"))
-    rules = audit_rules(raw)
-    decimal_cols = [c for _, c, _, _ in DECIMAL_LIMITS]
-    types = audit_types(raw).select(
-        "table_name",
-        F.concat(F.when(F.col("column_name").isin(*decimal_cols), F.lit("precision."))
-                 .otherwise(F.lit("max_length.")), "column_name").alias("rule"),
-        "violations")
-    return _union_all([not_null, key_rules, fks, rules, types])
+    return _union_all(values + [key_rules, fks])
 
 
 def clean_key_violations(report: DataFrame) -> list[tuple[str, int]]:
