@@ -219,6 +219,12 @@ def underperforming_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.underperforming_stores(star_90, marts.avg_check_ci(star_90))
 
 
+def underperforming_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Underperforming stores of Rich regions with their traffic and check against the region."""
+    star_90 = FirstBatch.read(spark, data_dir).star_90()
+    return reporting.underperforming_store_audit(star_90, marts.avg_check_ci(star_90))
+
+
 def cohort_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """New stores against new-store peers of the same income group and age."""
     wh = FirstBatch.read(spark, data_dir)

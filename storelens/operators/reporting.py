@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import average_check, month_start, months_between_starts, region_group, store_age
+from storelens.functions.columns import (average_check, month_start, months_between_starts, ratio_or_null, region_group,
+                                         store_age)
 from storelens.operators.marts import mean_money
 
 
@@ -86,6 +87,41 @@ def underperforming_stores(star_window: DataFrame, ci_mart: DataFrame) -> DataFr
                     (F.col("days_below") / F.col("days_with_aov")).alias("share_below")))
 
 
+def underperforming_store_audit(star_window: DataFrame, ci_mart: DataFrame) -> DataFrame:
+    """Underperforming stores of Rich regions, set against their region's traffic and check.
+
+    The findings call for an individual audit of the stores of high-income regions
+    whose check lies below the region's interval; for each such store this shows
+    whether its daily traffic is also low (a footfall problem) or only its check
+    (an assortment or pricing problem). One grouped aggregate per store carries the
+    transaction sums, so the region's traffic is a second aggregate over one row
+    per store rather than another pass over the store-days.
+    """
+    rich = star_window.filter(region_group("avg_income") == F.lit("Rich"))
+    bounds = ci_mart.select("region", F.col("avg_check").alias("region_avg_check"),
+                            F.col("ci_lower").alias("region_ci_lower"))
+    days = rich.select("store_id", "region", "transactions", average_check().alias("aov")).join(bounds, "region")
+    stores = days.groupBy("store_id", "region", "region_avg_check", "region_ci_lower").agg(
+        F.avg("aov").alias("store_avg_check"),
+        F.count("aov").alias("days_with_aov"),
+        F.count_if(F.col("aov") < F.col("region_ci_lower")).alias("days_below"),
+        F.sum("transactions").alias("_tx"),
+        F.count("transactions").alias("_tx_days"))
+    traffic = stores.groupBy("region").agg(
+        ratio_or_null(F.sum("_tx"), F.sum("_tx_days")).alias("region_avg_transactions"))
+    listed = stores.filter((F.col("days_with_aov") > 0) & (F.col("store_avg_check") < F.col("region_ci_lower")))
+    store_traffic = ratio_or_null("_tx", "_tx_days")
+    return (listed.join(traffic, "region")
+            .select("store_id", "region",
+                    "store_avg_check", "region_avg_check", "region_ci_lower",
+                    ratio_or_null("store_avg_check", "region_avg_check").alias("check_ratio"),
+                    store_traffic.alias("store_avg_transactions"), "region_avg_transactions",
+                    ratio_or_null(store_traffic, "region_avg_transactions").alias("traffic_ratio"),
+                    (store_traffic < F.col("region_avg_transactions")).alias("low_traffic"),
+                    "days_with_aov", "days_below",
+                    (F.col("days_below") / F.col("days_with_aov")).alias("share_below")))
+
+
 def cohort_benchmark(star_all: DataFrame, year_start) -> DataFrame:
     """Each new store's mean daily revenue by month since opening, against the mean of
     all new stores of the same income group and age."""

@@ -19,7 +19,8 @@ def test_window_filter_is_pushed_to_the_scan(spark, sample_dir):
 
 def test_marts_have_no_python_on_rows(spark, sample_dir):
     for job in [jobs.avg_check_ci_region_last90, jobs.sales_region_month, jobs.cohort_revenue_region,
-                jobs.underperforming_stores, jobs.cohort_benchmark]:
+                jobs.underperforming_stores, jobs.underperforming_store_audit,
+                jobs.cohort_benchmark]:
         plan = plan_of(job(spark, sample_dir))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
