@@ -6,7 +6,9 @@ from decimal import Decimal as D
 import pytest
 
 from fixture_tables import REGIONS, SALES, write_delivery
+from helpers import duck, same_rows
 from storelens import jobs
+from storelens.sql import available, reference_sql
 from storelens.operators.cleaning import DuplicateKeyError
 
 
@@ -19,6 +21,14 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+@pytest.mark.parametrize("name", available())
+def test_job_matches_reference_sql_on_edge_rows(spark, folder, name):
+    df = getattr(jobs, name)(spark, folder)
+    relation = duck(folder).execute(reference_sql(name))
+    assert df.columns == [c[0] for c in relation.description]
+    assert same_rows(df.collect(), relation.fetchall())
+
+
 def test_layers_and_anchor(spark, folder):
     assert jobs.load_dim_regions(spark, folder).count() == 3
     assert jobs.load_dim_stores(spark, folder).count() == 4
