@@ -93,9 +93,9 @@ def underperforming_store_audit(star_window: DataFrame, ci_mart: DataFrame) -> D
     The findings call for an individual audit of the stores of high-income regions
     whose check lies below the region's interval; for each such store this shows
     whether its daily traffic is also low (a footfall problem) or only its check
-    (an assortment or pricing problem). One grouped aggregate per store carries the
-    transaction sums, so the region's traffic is a second aggregate over one row
-    per store rather than another pass over the store-days.
+    (an assortment or pricing problem). The region's traffic is summed from the
+    per-store transaction sums, so its final shuffle carries one partial row per
+    region and task; both branches read the same fact scan and deduplicating shuffle.
     """
     rich = star_window.filter(region_group("avg_income") == F.lit("Rich"))
     bounds = ci_mart.select("region", F.col("avg_check").alias("region_avg_check"),

@@ -34,3 +34,10 @@ def test_scan_reads_only_needed_columns(spark, sample_dir):
 def test_fact_uniqueness_is_a_partial_aggregation(spark, sample_dir):
     plan = plan_of(jobs.load_fact_sales(spark, sample_dir))
     assert "partial_min" in plan and "raise_error" in plan
+
+
+def test_store_audit_branches_share_the_fact_shuffle(spark, sample_dir):
+    df = jobs.underperforming_store_audit(spark, sample_dir)
+    df.collect()
+    reused = [line for line in plan_of(df).splitlines() if "ReusedExchange" in line]
+    assert any("store_id" in line and "date" in line for line in reused)
