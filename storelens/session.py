@@ -98,3 +98,33 @@ def keep(df: DataFrame) -> DataFrame:
 
     Lost blocks are recomputed from the lineage, so this is safe on executor loss."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+class Scratch:
+    """Intermediate tables of one run of a job, under the shared checkpoint folder.
+
+    `store` writes a table once and reads it back, so later steps neither recompute it
+    nor depend on its inputs; `drop` removes tables that no later step reads."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = scratch_folder(spark, purpose)
+        self._made: set[str] = set()
+
+    def path(self, name: str) -> str:
+        """Where the table `name` of this run lies."""
+        return f"{self.root}/{name}"
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write `df` as the table `name` and return the stored rows."""
+        self._made.add(name)
+        df.write.parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this run stored; other names are ignored."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for name in self._made.intersection(names):
+            folder = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            folder.getFileSystem(conf).delete(folder, True)
+            self._made.discard(name)
