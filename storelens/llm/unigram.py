@@ -205,7 +205,8 @@ def load_model(spark: SparkSession, path: str):
 def _encode(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     pieces, codes = _pieces(model)
     for batch in batches:
-        found = [np.frombuffer(codes((text.as_py() or "").encode().split(b" ")) if text.as_py() else b"", "<i4") for text in batch.column(1)]
+        words = (text.as_py().encode().split(b" ") if text.as_py() else [] for text in batch.column(1))
+        found = [np.frombuffer(ids, "<i4") for ids in codes.each(words)]
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
         ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, "<i4"), *found]), pa.int32()))
         scores = pa.array([float(pieces.scores[x].sum()) for x in found], pa.float64())

@@ -8,13 +8,14 @@ met, up to a bound, and asks the tokenizer only for new ones.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 MOST_WORDS = 1_000_000  # codes that a worker keeps; about 200 MB
+TOGETHER = 50_000  # words looked up at once
 END = 2  # id after each document's last
 
 
@@ -26,15 +27,33 @@ class WordCodes:
 
     def __call__(self, words: list[bytes]) -> bytes:
         """The joined codes of the words."""
-        known = self.known
-        new = set(words).difference(known)
+        self._learn(set(words))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def each(self, texts: Iterable[list[bytes]]) -> Iterator[bytes]:
+        """The joined codes of each text's words; new words are coded for many texts at once."""
+        held, words = [], 0
+        for text in texts:
+            held.append(text)
+            words += len(text)
+            if words >= TOGETHER:
+                yield from self._joined(held)
+                held, words = [], 0
+        yield from self._joined(held)
+
+    def _joined(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        self._learn(set().union(*texts))
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, text))
+
+    def _learn(self, words: set[bytes]) -> None:
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > self.most:
+            self.known.clear()
+            new = words
         if new:
-            if len(known) + len(new) > self.most:
-                known.clear()
-                new = set(words)
             new = list(new)
-            known.update(zip(new, self.code(new), strict=True))
-        return b"".join(map(known.__getitem__, words))
+            self.known.update(zip(new, self.code(new), strict=True))
 
 
 def load_tokenizer(spark: SparkSession, path: str):
@@ -72,5 +91,6 @@ def encode(batch: pa.RecordBatch, tokenizer) -> Iterator[tuple[int | None, bytes
     The batch has the columns id and text; a null text has no id but END. The ids are those of
     the whole text: the tokenizer's rules treat white space as a boundary."""
     coder, end = _encoder(tokenizer), np.array([END], "<u4").tobytes()
-    for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-        yield key, coder((text.as_py() or "").encode().split()) + end
+    words = ((text.as_py() or "").encode().split() for text in batch.column(1))
+    for key, ids in zip(batch.column(0).to_pylist(), coder.each(words), strict=True):
+        yield key, ids + end
