@@ -186,4 +186,4 @@ def read_documents(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     `start` counts the ids of all documents before it, over all files."""
     schema = "id long, start long, n_tokens long, ids_crc32 long"
-    return files.select("file", "start").repartition("file").mapInArrow(_read, schema).withColumnRenamed("id", id_column)
+    return files.select("file", "start").repartition(max(files.count(), 1)).mapInArrow(_read, schema).withColumnRenamed("id", id_column)

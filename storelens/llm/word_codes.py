@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-MOST_WORDS = 1_000_000  # codes that a worker keeps; about 200 MB
+MOST_WORDS = 2_000_000  # codes that a worker keeps; about 300 MB
 TOGETHER = 50_000  # words looked up at once
+MARK = b"\x01"  # between words that are coded together
 END = 2  # id after each document's last
 
 
@@ -27,33 +29,37 @@ class WordCodes:
 
     def __call__(self, words: list[bytes]) -> bytes:
         """The joined codes of the words."""
-        self._learn(set(words))
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(self._codes(words))
 
     def each(self, texts: Iterable[list[bytes]]) -> Iterator[bytes]:
         """The joined codes of each text's words; new words are coded for many texts at once."""
-        held, words = [], 0
+        words, ends = [], [0]
         for text in texts:
-            held.append(text)
-            words += len(text)
-            if words >= TOGETHER:
-                yield from self._joined(held)
-                held, words = [], 0
-        yield from self._joined(held)
-
-    def _joined(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        self._learn(set().union(*texts))
-        for text in texts:
-            yield b"".join(map(self.known.__getitem__, text))
-
-    def _learn(self, words: set[bytes]) -> None:
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = words
-        if new:
-            new = list(new)
-            self.known.update(zip(new, self.code(new), strict=True))
+            words += text
+            ends.append(len(words))
+            if len(words) >= TOGETHER:
+                yield from self._joined(words, ends)
+                words, ends = [], [0]
+        yield from self._joined(words, ends)
+
+    def _joined(self, words: list[bytes], ends: list[int]) -> Iterator[bytes]:
+        codes = self._codes(words)
+        for start, end in pairwise(ends):
+            yield b"".join(codes[start:end])
+
+    def _codes(self, words: list[bytes]) -> list[bytes]:
+        codes = list(map(self.known.get, words))
+        missing = [i for i, code in enumerate(codes) if code is None]
+        if missing:
+            new = list({words[i] for i in missing})
+            coded = dict(zip(new, self.code(new), strict=True))
+            for i in missing:
+                codes[i] = coded[words[i]]
+            if len(self.known) + len(new) > self.most and 4 * len(missing) > len(words):
+                self.known = {}  # the texts have changed; else the first words met are the most frequent
+            if len(self.known) + len(new) <= self.most:
+                self.known.update(coded)
+        return codes
 
 
 def load_tokenizer(spark: SparkSession, path: str):
@@ -76,9 +82,18 @@ def _encoder(tokenizer) -> WordCodes:
 
         whole = Tokenizer.from_str(tokenizer.value)
 
+        mark = whole.encode(MARK.decode(), add_special_tokens=False).ids
+
         def code(words: list[bytes]) -> list[bytes]:
-            coded = whole.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in coded]
+            # One text for many words costs less than a text for each; marks show where they end.
+            joined = (b" " + MARK + b" ").join(words).decode()
+            ids = np.array(whole.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(ids == mark[0])
+            if len(mark) != 1 or len(cuts) != len(words) - 1:  # a word holds the mark itself
+                coded = whole.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+                return [np.array(x.ids, "<u4").tobytes() for x in coded]
+            raw, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+            return [raw[a:b] for a, b in zip([0, *(4 * cuts + 4).tolist()], ends, strict=True)]
 
         _encoders.clear()
         _encoders[key] = WordCodes(code)
