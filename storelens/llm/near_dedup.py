@@ -32,9 +32,9 @@ from storelens.session import Scratch
 
 WORDS = 5  # in a shingle
 PERCENT = 85  # least similarity of linked documents
-SAMPLES, BANDS, ROWS = 512, 32, 6
-SKETCH_BITS = 1024
-MOST_DIFFERENT_BITS = 205  # 133 expected at the threshold, with a standard deviation of about 14
+SAMPLES, BANDS, ROWS = 1024, 32, 6
+SKETCH_BITS = 2048
+MOST_DIFFERENT_BITS = 363  # 265 expected at the threshold, with a standard deviation of about 19.5
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1 << 31, size=SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
