@@ -21,7 +21,7 @@ from storelens.plans import analyses, build
 from storelens.session import ensure_checkpoint_dir, keep, scratch_folder
 from storelens.sources.warehouse import Warehouse
 from storelens.operators.loading import first_load
-from storelens.sources.inputs import read_batch
+from storelens.sources.inputs import read_batch, read_untyped
 
 
 @dataclass
@@ -35,8 +35,8 @@ class FirstBatch:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "FirstBatch":
-        """Read the first delivery; the two dimensions are materialised once in the
-        shared checkpoint folder, since every later step joins them."""
+        """Read the first delivery; the two dimensions are cached, since every
+        later step joins them."""
         ensure_checkpoint_dir(spark)
         raw = read_batch(spark, data_dir, "first")
         dim_regions = keep(loading.load_dim_regions(cleaning.normalise_regions(raw["regions"])))
@@ -270,12 +270,14 @@ def audit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values exceeding declared lengths and precisions."""
-    return quality.audit_types(read_batch(spark, data_dir))
+    return quality.audit_types(read_untyped(spark, data_dir))
 
 
 def audit_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combined audit report of the first delivery."""
-    return quality.audit_raw_inputs(spark, read_batch(spark, data_dir))
+    """The combined audit report of the first delivery, as stored before a build; a clean key
+    that repeats with different values stops the job."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "audit"))
+    return build.audit_before_load(spark, read_untyped(spark, data_dir), warehouse)
 
 
 def load_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,8 +295,8 @@ def rejected_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Statistics -------------------------------------------------------------------------
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region and store-age cells, materialised once in the shared checkpoint
-    folder because every fit reads them several times."""
+    """The region and store-age cells, cached because every fit reads them
+    several times."""
     ensure_checkpoint_dir(spark)
     wh = FirstBatch.read(spark, data_dir)
     return keep(marts.aov_by_store_age(wh.star_90(), wh.anchor.window_year_start))

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.session import materialize
 from storelens.functions.columns import iso_weekday
 from storelens.operators.cleaning import normalise_regions, normalise_sales, normalise_stores, unique_on_key
 from storelens.schemas import CALENDAR_END, CALENDAR_START
@@ -34,9 +35,10 @@ def dense_ids(df: DataFrame, order_by: str, id_col: str, offset: int = 0) -> Dat
 
     The rows are range-partitioned and sorted; each partition numbers its own rows,
     and a small table of per-partition counts (one row per partition) supplies the
-    running offsets.
+    running offsets. The sorted rows are stored with their partition number first, so
+    that counts and numbering see the same partitions.
     """
-    ordered = df.orderBy(order_by).withColumn("_part", F.spark_partition_id())
+    ordered = materialize(df.orderBy(order_by).withColumn("_part", F.spark_partition_id()), "numbered")
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = (counts.withColumn("_before", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

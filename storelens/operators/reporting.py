@@ -55,10 +55,11 @@ def cohort_growth(cohorts: DataFrame) -> DataFrame:
     """Month-over-month growth of each region and cohort's mean revenue.
 
     The previous calendar month is found by an equi-join on (region, cohort, month - 1),
-    so a missing month gives a null growth rather than a jump over the gap.
+    so a missing month gives a null growth rather than a jump over the gap. Sales before
+    the opening month don't count, so that month has no growth.
     """
     current = cohorts.filter(F.col("cohort_month").isNotNull() & (F.col("sales_month") >= F.col("cohort_month")))
-    previous = cohorts.select("region", "cohort_month",
+    previous = current.select("region", "cohort_month",
                               F.add_months("sales_month", 1).alias("sales_month"),
                               F.col("avg_revenue").alias("_prev"))
     joined = current.join(previous, ["region", "cohort_month", "sales_month"], "left")

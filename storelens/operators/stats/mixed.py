@@ -49,6 +49,8 @@ def design(df: DataFrame, y: str, numeric: list[str], categorical: dict[str, str
     cols = [F.col(group).alias("_g"), F.col(y).cast("double").alias("_y")]
     terms, names = ["Intercept"], []
     for column, reference in categorical.items():
+        if len(levels[column]) < 2:
+            continue
         for level in levels[column]:
             if level == reference:
                 continue

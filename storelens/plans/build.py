@@ -143,6 +143,9 @@ def validate_batch(raw_batch: dict[str, DataFrame]) -> None:
         raise DuplicateKeyError(f"batch rejected: cleaned keys repeat with different values ({detail})")
 
 
+PENDING = "pending_region_months"  # region-months whose mart rows may be older than the fact
+
+
 def upsert_regions(wh: Warehouse, raw_regions: DataFrame) -> DataFrame:
     """Apply a regions batch: known names get the batch's population and income and keep
     their id, new names get the next ids. Returns the merged dimension (materialised)."""
@@ -254,19 +257,29 @@ def apply_second_batch(spark: SparkSession, raw_batch: dict[str, DataFrame], wh:
     region-months of the stored region-month mart; returns the stored mart."""
     ensure_checkpoint_dir(spark)
     validate_batch(raw_batch)
-    stores_before = materialize(wh.read("dim_stores"), "dim-stores-before")
-    upsert_regions(wh, raw_batch["regions"])
-    stores_after = upsert_stores(wh, raw_batch["stores"])
-    batch = keep(resolved_sales_batch(wh, raw_batch["sales"]))
+    fact, stores_before = wh.read("fact_sales"), wh.read("dim_stores")
+    regions = materialize(loading.load_dim_regions(cleaning.normalise_regions(raw_batch["regions"]),
+                                                   wh.read("dim_regions")), "dim-regions")
+    stores = materialize(loading.load_dim_stores(cleaning.normalise_stores(raw_batch["stores"]), regions,
+                                                 stores_before), "dim-stores")
+    sales = cleaning.unique_on_key(cleaning.normalise_sales(raw_batch["sales"]), ["store_id", "date"], "sales")
+    batch = keep(loading.resolve_sales(sales, stores, wh.read("dim_date")))
     months = [r[0] for r in batch.select(F.trunc("date_id", "month")).distinct().collect()]
-    changed = materialize(changed_fact_rows(wh.read("fact_sales"), batch, months), "changed-rows")
+    changed = changed_fact_rows(fact, batch, months)
+    sold = fact.select("store_id", "date_id").unionByName(batch.select("store_id", "date_id"))
+    affected = affected_region_months(changed, sold, stores_before, stores, regions)
+    if wh.exists(PENDING):
+        affected = affected.unionByName(wh.read(PENDING)).distinct()
+    affected = materialize(affected, "affected")
+
+    # A load that stops from here on finds its region-months again when it is rerun, even
+    # though the fact then shows no changes.
+    wh.write(PENDING, affected)
+    run_together([lambda: wh.write("dim_regions", regions), lambda: wh.write("dim_stores", stores)])
     upsert_fact(wh, batch)
-    fact_after = wh.read("fact_sales")
-    regions = wh.read("dim_regions")
-    affected = keep(affected_region_months(changed, fact_after, stores_before, stores_after, regions))
     mart = rewrite_region_months(wh, affected)
+    wh.write(PENDING, affected.limit(0))
     batch.unpersist()
-    affected.unpersist()
     return mart
 
 

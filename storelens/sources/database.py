@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 def read_database(spark: SparkSession, url: str, table_or_query: str, partition_column: str | None = None,
                   num_partitions: int = 8, lower_bound=None, upper_bound=None,
                   properties: dict[str, str] | None = None, fetch_size: int = 10000) -> DataFrame:
-    """A table name or a SELECT statement, read in parallel ranges of `partition_column`.
+    """A table name or a query (SELECT or WITH), read in parallel ranges of `partition_column`.
 
     Without a partition column the result is read by one task (use this only for
     small lookups).
@@ -22,7 +22,7 @@ def read_database(spark: SparkSession, url: str, table_or_query: str, partition_
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
     source = table_or_query
-    if table_or_query.lstrip().lower().startswith("select"):
+    if table_or_query.lstrip().lower().startswith(("select", "with")):
         source = f"({table_or_query}) AS storelens_source"
     if partition_column is None:
         return spark.read.jdbc(url, source, properties=props)

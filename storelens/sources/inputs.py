@@ -49,6 +49,13 @@ def read_input(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
+def read_untyped(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The first delivery's Parquet tables with the types of their files, so that an audit
+    sees lengths and decimal places before a cast to the declared type changes them."""
+    base = folder.rstrip("/")
+    return {table: spark.read.parquet(f"{base}/{name}.parquet") for table, name in FIRST_BATCH.items()}
+
+
 def read_batch(spark: SparkSession, folder: str, batch: str = "first", fmt: str = "parquet") -> dict[str, DataFrame]:
     """The three raw tables of one delivery in `folder`: {'regions', 'stores', 'sales'}."""
     names = FIRST_BATCH if batch == "first" else SECOND_BATCH

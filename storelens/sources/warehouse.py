@@ -72,7 +72,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.read(name).schema
             return True
         except AnalysisException:
             return False
@@ -82,8 +82,9 @@ class Warehouse:
         if name == "fact_sales":
             return self.spark.read.schema(FACT_STORED_SCHEMA).parquet(self.path(name))
         if name == "sales_region_month":
-            df = self.spark.read.parquet(self.path(name))
-            return df.select(*[F.col(f.name).cast(f.dataType) for f in SALES_REGION_MONTH_SCHEMA.fields])
+            # An emptied partitioned table has no file to take a schema from.
+            df = self.spark.read.schema(SALES_REGION_MONTH_SCHEMA).parquet(self.path(name))
+            return df.select(*SALES_REGION_MONTH_SCHEMA.fieldNames())
         return self.spark.read.parquet(self.path(name))
 
     def read_fact(self) -> DataFrame:
@@ -91,8 +92,9 @@ class Warehouse:
         return self.read("fact_sales").select(*FACT_SALES_SCHEMA.fieldNames())
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace a table with the rows of `df` (a full refresh)."""
-        writer = df.write.mode("overwrite")
+        """Replace a table with the rows of `df` (a full refresh), whatever overwrite mode
+        the session has."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
