@@ -42,7 +42,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     """One block of at most BLOCK ids."""
     low = int(ids.min())
     rest = (ids - np.uint32(low)).astype("<u4")
-    width = int(np.percentile(rest, PERCENTILE, method="higher")).bit_length()
+    middle = (len(rest) - 1) * PERCENTILE // 100
+    width = int(np.partition(rest, middle)[middle]).bit_length()
     places = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.empty(0, np.int64)
     bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
     high = rest[places] >> np.uint32(width) if len(places) else np.empty(0, "<u4")

@@ -10,19 +10,24 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-MOST_WORDS = 2_000_000  # codes that a worker keeps; about 300 MB
+MOST_WORDS = 1_200_000  # codes that a worker keeps; about 200 MB
 TOGETHER = 50_000  # words looked up at once
 MARK = b"\x01"  # between words that are coded together
 END = 2  # id after each document's last
 
 
 class WordCodes:
-    """Codes of words as bytes, from a function that codes a list of new words."""
+    """Codes of words as bytes, from a function that codes a list of new words.
+
+    A worker runs tasks of many jobs; only the codes used last stay in its memory."""
+
+    latest: ClassVar[WordCodes | None] = None
 
     def __init__(self, code: Callable[[list[bytes]], list[bytes]], most: int = MOST_WORDS):
         self.code, self.most, self.known = code, most, {}
@@ -48,6 +53,10 @@ class WordCodes:
             yield b"".join(codes[start:end])
 
     def _codes(self, words: list[bytes]) -> list[bytes]:
+        if WordCodes.latest is not self:
+            if WordCodes.latest is not None:
+                WordCodes.latest.known = {}
+            WordCodes.latest = self
         codes = list(map(self.known.get, words))
         missing = [i for i, code in enumerate(codes) if code is None]
         if missing:
