@@ -274,10 +274,10 @@ def audit_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combined audit report of the first delivery, as stored before a build; a clean key
-    that repeats with different values stops the job."""
+    """The combined audit report of the first delivery, stored and returned. A build writes the
+    same report first and stops if a clean key repeats with different values."""
     warehouse = Warehouse(spark, scratch_folder(spark, "audit"))
-    return build.audit_before_load(spark, read_untyped(spark, data_dir), warehouse)
+    return build.write_audit(spark, read_untyped(spark, data_dir), warehouse)
 
 
 def load_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

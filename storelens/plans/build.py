@@ -72,13 +72,20 @@ def refresh_marts(wh: Warehouse) -> MartInputs:
     return inputs
 
 
-def audit_before_load(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
-                      clean: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write the audit report of the raw inputs and stop when a clean key repeats."""
+def write_audit(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
+                clean: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Store the audit report of the raw inputs and return it."""
     report = quality.audit_raw_inputs(spark, raw, clean)
     rows = report.collect()
     stored = spark.createDataFrame(rows, report.schema)
     wh.write("audit_raw_inputs", stored.coalesce(1))
+    return stored
+
+
+def audit_before_load(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
+                      clean: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write the audit report of the raw inputs and stop when a clean key repeats."""
+    stored = write_audit(spark, raw, wh, clean)
     quality.assert_clean_keys(stored)
     return stored
 
