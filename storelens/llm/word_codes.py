@@ -8,6 +8,8 @@ met, up to a bound, and asks the tokenizer only for new ones.
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import ClassVar
@@ -20,6 +22,8 @@ MOST_WORDS = 1_200_000  # codes that a worker keeps; about 200 MB
 TOGETHER = 50_000  # words looked up at once
 MARK = b"\x01"  # between words that are coded together
 END = 2  # id after each document's last
+PLAIN = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")  # letters, then punctuation
+PLAIN_MARK = "0"  # between plain words
 
 
 class WordCodes:
@@ -82,30 +86,67 @@ def load_tokenizer(spark: SparkSession, path: str):
 _encoders: dict[int, WordCodes] = {}
 
 
+def _cut(ids: np.ndarray, mark: int) -> list[bytes]:
+    """The ids between marks, as bytes."""
+    raw, marks = ids.tobytes(), 4 * np.flatnonzero(ids == mark)
+    return [raw[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(raw)], strict=True)]
+
+
+def _word_coder(file: str) -> Callable[[list[bytes]], list[bytes]]:
+    """A function that codes a list of words with a tokenizer file.
+
+    Most words are ASCII letters and then punctuation. Where the tokenizer only lowers such a word
+    and cuts it in two, its model gets the two parts straight away, which takes half the time."""
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+    whole, model = Tokenizer.from_str(file), Tokenizer.from_str(file)
+    model.normalizer, model.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence([])
+
+    def ids_of(tokenizer: Tokenizer, text: str | list[str]) -> np.ndarray:
+        parts = isinstance(text, list)
+        return np.array(tokenizer.encode_batch_fast([text], is_pretokenized=parts, add_special_tokens=False)[0].ids, "<u4")
+
+    mark, plain_mark = ids_of(whole, MARK.decode()), ids_of(model, [PLAIN_MARK])
+
+    def code_any(words: list[bytes]) -> list[bytes]:
+        # One text for many words costs less than a text for each; marks show where they end.
+        coded = _cut(ids_of(whole, (b" " + MARK + b" ").join(words).decode()), mark[0]) if len(mark) == 1 else []
+        if len(coded) != len(words):  # a word holds the mark itself
+            coded = [ids_of(whole, word.decode()).tobytes() for word in words]
+        return coded
+
+    signs = [c for c in map(chr, range(33, 127)) if not c.isalnum()]
+    probes = [(string.ascii_letters, "!?"), *((c, "'") for c in string.ascii_letters), *(("a", c) for c in signs)]
+    if len(plain_mark) != 1 or not all(np.array_equal(ids_of(whole, a + b), ids_of(model, [a.lower(), b])) for a, b in probes):
+        return code_any
+
+    def code(words: list[bytes]) -> list[bytes]:
+        codes, parts, plain, others = [b""] * len(words), [], [], []
+        for i, found in enumerate(map(PLAIN.fullmatch, map(bytes.decode, words))):
+            if found is None:
+                others.append(i)
+                continue
+            plain.append(i)
+            letters, signs = found.groups()
+            parts += (letters.lower(), signs, PLAIN_MARK) if signs else (letters.lower(), PLAIN_MARK)
+        if plain:
+            for i, ids in zip(plain, _cut(ids_of(model, parts[:-1]), plain_mark[0]), strict=True):
+                codes[i] = ids
+        if others:
+            for i, ids in zip(others, code_any([words[i] for i in others]), strict=True):
+                codes[i] = ids
+        return codes
+
+    return code
+
+
 def _encoder(tokenizer) -> WordCodes:
     """This worker's encoder for a broadcast tokenizer file, kept from task to task."""
     key = hash(tokenizer.value)
     if key not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the worker's core is what Spark gives it
-        from tokenizers import Tokenizer
-
-        whole = Tokenizer.from_str(tokenizer.value)
-
-        mark = whole.encode(MARK.decode(), add_special_tokens=False).ids
-
-        def code(words: list[bytes]) -> list[bytes]:
-            # One text for many words costs less than a text for each; marks show where they end.
-            joined = (b" " + MARK + b" ").join(words).decode()
-            ids = np.array(whole.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(ids == mark[0])
-            if len(mark) != 1 or len(cuts) != len(words) - 1:  # a word holds the mark itself
-                coded = whole.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-                return [np.array(x.ids, "<u4").tobytes() for x in coded]
-            raw, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
-            return [raw[a:b] for a, b in zip([0, *(4 * cuts + 4).tolist()], ends, strict=True)]
-
         _encoders.clear()
-        _encoders[key] = WordCodes(code)
+        _encoders[key] = WordCodes(_word_coder(tokenizer.value))
     return _encoders[key]
 
 
