@@ -141,6 +141,7 @@ def chi2_2_upper_tail(x: float) -> float:
 
 _PHI_STEP = 1e-4
 _PHI_LIMIT = 10.0
+_TOGETHER = 32  # statistics in one array operation, about 12 MB an array
 _phi_table: np.ndarray | None = None
 
 
@@ -213,11 +214,15 @@ def studentized_range_cdf(q: float, k: int, df: float) -> float:
 
 
 def studentized_range_sf(q: np.ndarray, k: int, df: float) -> np.ndarray:
-    """P(Q > q) for an array of statistics."""
+    """P(Q > q) for an array of statistics, evaluated _TOGETHER at a time; null for non-finite ones."""
     q = np.asarray(q, dtype=float)
-    out = np.empty_like(q)
-    for i, value in enumerate(q):
-        out[i] = studentized_range_upper(float(value), k, df) if np.isfinite(value) else np.nan
+    out = np.where(np.isfinite(q) & (q <= 0), 1.0, np.nan)
+    s, w = (np.ones(1), np.ones(1)) if math.isinf(df) else _scale_nodes(df)
+    positive = np.flatnonzero(np.isfinite(q) & (q > 0))
+    for start in range(0, len(positive), _TOGETHER):
+        at = positive[start : start + _TOGETHER]
+        tails = _range_sf(np.outer(q[at], s).ravel(), k).reshape(len(at), len(s))
+        out[at] = np.clip(tails @ w, 0.0, 1.0)
     return out
 
 

@@ -70,6 +70,10 @@ class FirstBatch:
     def window_year(self) -> DataFrame:
         return star.trailing_window(self.fact, self.anchor.window_year_start)
 
+    def store_regions(self) -> DataFrame:
+        """Region name and opening date of each store."""
+        return self.dim_stores.join(self.dim_regions, "region_id").select("store_id", "region", "opening_date")
+
     def star_90(self) -> DataFrame:
         return self.star(self.window_90())
 
@@ -215,20 +219,26 @@ def cohort_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underperforming_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose mean average check lies below their region's interval."""
-    star_90 = FirstBatch.read(spark, data_dir).star_90()
-    return reporting.underperforming_stores(star_90, marts.avg_check_ci(star_90))
+    wh = FirstBatch.read(spark, data_dir)
+    star_90 = wh.star_90()
+    return reporting.underperforming_stores(star_90, marts.avg_check_ci(star_90), wh.store_regions())
 
 
 def underperforming_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Underperforming stores of Rich regions with their traffic and check against the region."""
-    star_90 = FirstBatch.read(spark, data_dir).star_90()
-    return reporting.underperforming_store_audit(star_90, marts.avg_check_ci(star_90))
+    wh = FirstBatch.read(spark, data_dir)
+    star_90 = wh.star_90()
+    return reporting.underperforming_store_audit(star_90, marts.avg_check_ci(star_90), wh.store_regions())
 
 
 def cohort_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New stores against new-store peers of the same income group and age."""
+    """New stores against new-store peers of the same income group and age.
+
+    New stores opened within the last year, so no month before its first one is read."""
     wh = FirstBatch.read(spark, data_dir)
-    return reporting.cohort_benchmark(wh.star(), wh.anchor.window_year_start)
+    year_start = wh.anchor.window_year_start
+    since_opening = star.trailing_window(wh.fact, year_start.replace(day=1))
+    return reporting.cohort_benchmark(wh.star(since_opening), year_start)
 
 
 # Audits -----------------------------------------------------------------------------
@@ -530,3 +540,24 @@ def weekday_profile_last90(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year growth of revenue and transactions per region and month."""
     return reporting.region_yoy_growth(marts.sales_region_month(FirstBatch.read(spark, data_dir).star()))
+
+
+def region_revenue_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and traffic per head of population and region, last 90 days."""
+    wh = FirstBatch.read(spark, data_dir)
+    return reporting.region_revenue_per_capita(marts.revenue_decomposition(wh.star_90()), wh.dim_regions)
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of the last 90 days over a year earlier, from stores trading in both periods."""
+    wh = FirstBatch.read(spark, data_dir)
+    now = wh.anchor.window_90_start, wh.anchor.anchor
+    before = star.add_months(now[0], -12), star.add_months(now[1], -12)
+    return reporting.like_for_like_growth(wh.fact, wh.store_regions(), now, before)
+
+
+def month_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-months whose reported totals the second delivery changes, before and after."""
+    both = TwoBatches.read(spark, data_dir)
+    after = star.sales_star(both.fact(), both.dim_stores(), both.dim_regions())
+    return reporting.month_restatement(marts.sales_region_month(both.first.star()), marts.sales_region_month(after))

@@ -8,12 +8,15 @@ one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import (average_check, month_start, months_between_starts, ratio_or_null, region_group,
                                          store_age)
 from storelens.operators.marts import mean_money
+from storelens.schemas import Z_95
 
 
 def kpi_totals(fact_window: DataFrame) -> DataFrame:
@@ -70,15 +73,15 @@ def cohort_growth(cohorts: DataFrame) -> DataFrame:
         F.when(F.col("_prev") != 0, F.col("avg_revenue") / F.col("_prev") - 1).alias("growth"))
 
 
-def underperforming_stores(star_window: DataFrame, ci_mart: DataFrame) -> DataFrame:
+def underperforming_stores(star_window: DataFrame, ci_mart: DataFrame, stores: DataFrame) -> DataFrame:
     """Stores whose mean daily average check lies below their region's ci_lower.
 
-    The region interval table has one row per region; each store-day meets its
-    region's bound in a join, then one grouped aggregate per store counts the days
-    below it.
+    `stores` has the region of each store_id. Stores take their region's bound first, so
+    store-days meet it by store_id, the key by which the days below it are then counted;
+    no shuffle gathers the days of a whole region.
     """
-    bounds = ci_mart.select("region", F.col("ci_lower").alias("region_ci_lower"))
-    days = star_window.select("store_id", "region", average_check().alias("aov")).join(bounds, "region")
+    bounds = stores.join(ci_mart, "region").select("store_id", F.col("ci_lower").alias("region_ci_lower"))
+    days = star_window.select("store_id", "region", average_check().alias("aov")).join(bounds, "store_id")
     stores = days.groupBy("store_id", "region", "region_ci_lower").agg(
         F.avg("aov").alias("store_avg_check"),
         F.count("aov").alias("days_with_aov"),
@@ -88,20 +91,21 @@ def underperforming_stores(star_window: DataFrame, ci_mart: DataFrame) -> DataFr
                     (F.col("days_below") / F.col("days_with_aov")).alias("share_below")))
 
 
-def underperforming_store_audit(star_window: DataFrame, ci_mart: DataFrame) -> DataFrame:
+def underperforming_store_audit(star_window: DataFrame, ci_mart: DataFrame, stores: DataFrame) -> DataFrame:
     """Underperforming stores of Rich regions, set against their region's traffic and check.
 
     The findings call for an individual audit of the stores of high-income regions
     whose check lies below the region's interval; for each such store this shows
     whether its daily traffic is also low (a footfall problem) or only its check
-    (an assortment or pricing problem). The region's traffic is summed from the
+    (an assortment or pricing problem). `stores` has the region of each store_id; store-days
+    meet their region's interval by store_id. The region's traffic is summed from the
     per-store transaction sums, so its final shuffle carries one partial row per
     region and task; both branches read the same fact scan and deduplicating shuffle.
     """
     rich = star_window.filter(region_group("avg_income") == F.lit("Rich"))
-    bounds = ci_mart.select("region", F.col("avg_check").alias("region_avg_check"),
-                            F.col("ci_lower").alias("region_ci_lower"))
-    days = rich.select("store_id", "region", "transactions", average_check().alias("aov")).join(bounds, "region")
+    bounds = stores.join(ci_mart, "region").select("store_id", F.col("avg_check").alias("region_avg_check"),
+                                                   F.col("ci_lower").alias("region_ci_lower"))
+    days = rich.select("store_id", "region", "transactions", average_check().alias("aov")).join(bounds, "store_id")
     stores = days.groupBy("store_id", "region", "region_avg_check", "region_ci_lower").agg(
         F.avg("aov").alias("store_avg_check"),
         F.count("aov").alias("days_with_aov"),
@@ -156,3 +160,55 @@ def region_yoy_growth(region_month: DataFrame) -> DataFrame:
         F.when(F.col("_rev") != 0, F.col("total_revenue").cast("double") / F.col("_rev").cast("double") - 1)
         .alias("revenue_growth"),
         F.when(F.col("_tx") != 0, F.col("total_transactions") / F.col("_tx") - 1).alias("transactions_growth"))
+
+
+def region_revenue_per_capita(decomposition: DataFrame, dim_regions: DataFrame) -> DataFrame:
+    """Revenue and traffic per head of each region's population, and revenue per head as a
+    share of its average income, so that regions of different size and wealth compare."""
+    per_head = ratio_or_null("total_revenue", "population")
+    return (decomposition.select("region", "total_revenue", "total_transactions")
+            .join(dim_regions.select("region", "population", "avg_income"), "region")
+            .select("region", "population", "avg_income",
+                    per_head.alias("revenue_per_capita"),
+                    ratio_or_null("total_transactions", "population").alias("transactions_per_capita"),
+                    ratio_or_null(per_head, "avg_income").alias("income_share")))
+
+
+def like_for_like_growth(fact: DataFrame, stores: DataFrame, now: tuple[dt.date, dt.date],
+                         before: tuple[dt.date, dt.date]) -> DataFrame:
+    """Growth of mean daily store revenue per region between two periods (bounds inclusive).
+
+    Only stores that sold in both periods and weren't opened after the first day of the earlier
+    one count, each once. `stores` has the region and opening_date of each store_id. The interval
+    is that of the mean change over stores; a single store has none.
+    """
+    in_now, in_before = (F.col("date_id").between(F.lit(first), F.lit(last)) for first, last in (now, before))
+    means = fact.filter(in_now | in_before).groupBy("store_id").agg(
+        mean_money(F.when(in_now, F.col("revenue"))).alias("now"),
+        mean_money(F.when(in_before, F.col("revenue"))).alias("before"))
+    old_enough = F.col("opening_date").isNull() | (F.col("opening_date") <= F.lit(before[0]))
+    change = F.col("now") - F.col("before")
+    regions = (means.filter(change.isNotNull()).join(stores.filter(old_enough), "store_id")
+               .groupBy("region").agg(F.count(F.lit(1)).alias("stores_count"), F.avg("now").alias("avg_now"),
+                                      F.avg("before").alias("avg_before"), F.avg(change).alias("avg_change"),
+                                      F.stddev_samp(change).alias("_sd")))
+    std_error = F.col("_sd") / F.sqrt(F.col("stores_count").cast("double"))
+    return regions.select(
+        "region", "stores_count", "avg_now", "avg_before",
+        (ratio_or_null("avg_now", "avg_before") - 1).alias("growth"), "avg_change", std_error.alias("std_error"),
+        (F.col("avg_change") - Z_95 * std_error).alias("ci_lower"),
+        (F.col("avg_change") + Z_95 * std_error).alias("ci_upper"))
+
+
+def month_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Region-months whose totals differ between two states of the region-month mart, or that
+    only one of them holds."""
+    keys = ["region", "year", "month"]
+    names = {"total_revenue": "revenue", "total_transactions": "transactions", "stores_count": "stores"}
+    old, new = (mart.select(*keys, *(F.col(c).alias(f"{name}_{side}") for c, name in names.items()))
+                for mart, side in ((before, "before"), (after, "after")))
+    same = [F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after")) for name in names.values()]
+    change = F.coalesce("revenue_after", F.lit(0)) - F.coalesce("revenue_before", F.lit(0))
+    return (old.join(new, keys, "full").filter(~(same[0] & same[1] & same[2]))
+            .select(*keys, "revenue_before", "revenue_after", change.cast("decimal(18,2)").alias("revenue_change"),
+                    "transactions_before", "transactions_after", "stores_before", "stores_after"))

@@ -24,11 +24,12 @@ class Anchor:
 def window_starts(anchor: dt.date, days: int = WINDOW_DAYS, months: int = WINDOW_MONTHS) -> Anchor:
     """Window starts for an anchor: `days` back (inclusive, so days + 1 dates) and
     `months` calendar months back, with 29 February becoming 28 February."""
-    year_start = _add_months(anchor, -months)
+    year_start = add_months(anchor, -months)
     return Anchor(anchor, anchor - dt.timedelta(days=days), year_start)
 
 
-def _add_months(d: dt.date, months: int) -> dt.date:
+def add_months(d: dt.date, months: int) -> dt.date:
+    """The same day so many months later, or that month's last day if it is shorter."""
     total = d.year * 12 + (d.month - 1) + months
     year, month = divmod(total, 12)
     month += 1

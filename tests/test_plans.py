@@ -41,3 +41,21 @@ def test_store_audit_branches_share_the_fact_shuffle(spark, sample_dir):
     df.collect()
     reused = [line for line in plan_of(df).splitlines() if "ReusedExchange" in line]
     assert any("store_id" in line and "date" in line for line in reused)
+
+
+def test_new_store_benchmark_reads_only_months_since_their_opening(spark, sample_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    first = jobs.FirstBatch.read(spark, sample_dir).anchor.window_year_start.replace(day=1)
+    plan = plan_of(jobs.cohort_benchmark(spark, sample_dir))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert f"GreaterThanOrEqual(date,{first.isoformat()})" in plan.replace(" ", "")
+
+
+def test_store_days_are_not_shuffled_by_region(spark, sample_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    df = jobs.underperforming_stores(spark, sample_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "store_id" in joins[0]

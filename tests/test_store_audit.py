@@ -21,6 +21,10 @@ def star_rows():
     return rows
 
 
+def stores_of(star):
+    return star.select("store_id", "region").distinct()
+
+
 def expected_for(region_rows):
     aovs = [r / t for _, _, _, r, t in region_rows if t]
     mean = statistics.fmean(aovs)
@@ -41,7 +45,7 @@ def expected_for(region_rows):
 def test_lists_low_check_stores_of_rich_regions_only(spark):
     rows = star_rows()
     star = spark.createDataFrame(rows, SCHEMA)
-    got = {r["store_id"]: r for r in reporting.underperforming_store_audit(star, marts.avg_check_ci(star)).collect()}
+    got = {r["store_id"]: r for r in reporting.underperforming_store_audit(star, marts.avg_check_ci(star), stores_of(star)).collect()}
     expected = {}
     for region in ["Rich", "Edge"]:
         expected.update(expected_for([r for r in rows if r[1] == region]))
@@ -63,4 +67,4 @@ def test_lists_low_check_stores_of_rich_regions_only(spark):
 def test_region_without_interval_lists_nothing(spark):
     # a single store-day gives no standard deviation, so no lower bound
     star = spark.createDataFrame([(1, "Solo", 60000.0, 10.0, 2)], SCHEMA)
-    assert reporting.underperforming_store_audit(star, marts.avg_check_ci(star)).count() == 0
+    assert reporting.underperforming_store_audit(star, marts.avg_check_ci(star), stores_of(star)).count() == 0
