@@ -92,7 +92,7 @@ def _cut(ids: np.ndarray, mark: int) -> list[bytes]:
     return [raw[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(raw)], strict=True)]
 
 
-def _word_coder(file: str) -> Callable[[list[bytes]], list[bytes]]:
+def word_coder(file: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function that codes a list of words with a tokenizer file.
 
     Most words are ASCII letters and then punctuation. Where the tokenizer only lowers such a word
@@ -146,7 +146,7 @@ def _encoder(tokenizer) -> WordCodes:
     if key not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the worker's core is what Spark gives it
         _encoders.clear()
-        _encoders[key] = WordCodes(_word_coder(tokenizer.value))
+        _encoders[key] = WordCodes(word_coder(tokenizer.value))
     return _encoders[key]
 
 

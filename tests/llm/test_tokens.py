@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from storelens.llm import packing, token_files, unigram
+from storelens.llm import packing, token_files, unigram, word_codes
 from storelens.session import Scratch
 
 # Made-up texts with characters that split, join or look like special tokens.
@@ -29,6 +29,17 @@ def whole_ids(tokenizer_path):
     return [np.array([*whole.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for t in TEXTS]
 
 
+def test_words_coded_apart_equal_the_tokenizer(tokenizer_path):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(tokenizer_path)
+    words = ["Word", "word,", "DON'T", "'S", "it's", "a''", "x!?)", "a0", "0", "0,", "Été", "K\u0301", "end\x01", "a_b", "_", "_a", "zz<|", "ſt"]
+    for some in (words, words[:1], words[8:9], [w for w in words if "\x01" not in w]):
+        with open(tokenizer_path, encoding="utf-8") as file:
+            coded = word_codes.word_coder(file.read())([w.encode() for w in some])
+        assert [np.frombuffer(c, "<u4").tolist() for c in coded] == [whole.encode(w, add_special_tokens=False).ids for w in some]
+
+
 def test_pieces_cover_every_document(documents, tokenizer_path, whole_ids):
     rows = packing.pack_documents(documents(TEXTS), tokenizer_path, 512).collect()
     for i, ids in enumerate(whole_ids):
