@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, loading, marts, quality, reporting, star
-from storelens.operators.stats import anova, mixed, pca, regression
+from storelens.operators.stats import anova, mixed, nested, outliers, pca, regression
 from storelens.plans import analyses, build
 from storelens.session import ensure_checkpoint_dir, keep, scratch_folder
 from storelens.sources.warehouse import Warehouse
@@ -80,6 +80,10 @@ class FirstBatch:
     def star_year(self) -> DataFrame:
         return self.star(self.window_year())
 
+    def star_new_stores(self) -> DataFrame:
+        """The star from the first month in which a new store can have sold."""
+        return self.star(star.trailing_window(self.fact, self.anchor.window_year_start.replace(day=1)))
+
 
 # Staging --------------------------------------------------------------------
 
@@ -236,9 +240,13 @@ def cohort_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
     New stores opened within the last year, so no month before its first one is read."""
     wh = FirstBatch.read(spark, data_dir)
-    year_start = wh.anchor.window_year_start
-    since_opening = star.trailing_window(wh.fact, year_start.replace(day=1))
-    return reporting.cohort_benchmark(wh.star(since_opening), year_start)
+    return reporting.cohort_benchmark(wh.star_new_stores(), wh.anchor.window_year_start)
+
+
+def store_lifecycle_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth of new stores for each income group, against established stores."""
+    wh = FirstBatch.read(spark, data_dir)
+    return reporting.store_lifecycle(wh.star_new_stores(), wh.anchor.window_year_start)
 
 
 # Audits -----------------------------------------------------------------------------
@@ -395,6 +403,23 @@ def random_intercept_revenue_ml(spark: SparkSession, data_dir: str) -> DataFrame
     return _revenue_fit(spark, data_dir, "ml")[0].parameters(spark)
 
 
+def store_random_intercept_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random intercepts for regions and the stores within them: do stores of a region differ?"""
+    wh = FirstBatch.read(spark, data_dir)
+    obs = marts.revenue_observations(wh.star_90(), wh.anchor.window_year_start, "store_id")
+    return nested.nested_intercepts(obs, "revenue", ["avg_income"], {"store_age": "new"}, "region", "store_id")
+
+
+def income_effect_outlier_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The income effect with and without store-days of outlying average check, which are
+    written as the report `outlying_store_days`."""
+    wh = FirstBatch.read(spark, data_dir)
+    days = keep(outliers.flag_outlying_checks(wh.star_90(), wh.store_regions()))
+    report = Warehouse(spark, scratch_folder(spark, "outlier-check"))
+    report.write("outlying_store_days", days.filter("outlier").select("store_id", "date_id", "region", "aov", "lower", "upper"))
+    return outliers.income_effect_by_sample(days, wh.anchor.window_year_start)
+
+
 def _demand_z(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     decomposition = marts.revenue_decomposition(FirstBatch.read(spark, data_dir).star_90())

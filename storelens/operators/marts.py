@@ -86,10 +86,10 @@ def aov_by_store_age(star_window: DataFrame, year_start) -> DataFrame:
             .select("region", "store_age", "avg_check", "avg_income", "population"))
 
 
-def revenue_observations(star_window: DataFrame, year_start) -> DataFrame:
-    """One row per store-day: revenue, regional income, store age and region."""
+def revenue_observations(star_window: DataFrame, year_start, *more: str) -> DataFrame:
+    """One row per store-day: revenue, regional income, store age, region and `more` columns."""
     return star_window.select("revenue", "avg_income", store_age("opening_date", year_start).alias("store_age"),
-                              "region")
+                              "region", *more)
 
 
 def aov_observations(star_window: DataFrame) -> DataFrame:

@@ -127,17 +127,21 @@ def underperforming_store_audit(star_window: DataFrame, ci_mart: DataFrame, stor
                     (F.col("days_below") / F.col("days_with_aov")).alias("share_below")))
 
 
-def cohort_benchmark(star_all: DataFrame, year_start) -> DataFrame:
-    """Each new store's mean daily revenue by month since opening, against the mean of
-    all new stores of the same income group and age."""
+def new_store_months(star_all: DataFrame, year_start) -> DataFrame:
+    """Mean daily revenue of each new store by month since opening, with its income group."""
     new = star_all.filter((store_age("opening_date", year_start) == "new") & F.col("opening_date").isNotNull())
     months = new.select("store_id", "revenue", "avg_income",
                         month_start("date_id").alias("sales_month"),
                         months_between_starts("date_id", "opening_date").alias("age_months"))
-    store_months = (months.filter(F.col("age_months") >= 0)
-                    .groupBy("store_id", "sales_month", "age_months",
-                             region_group("avg_income").alias("region_group"))
-                    .agg(mean_money("revenue").alias("store_avg_revenue")))
+    return (months.filter(F.col("age_months") >= 0)
+            .groupBy("store_id", "sales_month", "age_months", region_group("avg_income").alias("region_group"))
+            .agg(mean_money("revenue").alias("store_avg_revenue")))
+
+
+def cohort_benchmark(star_all: DataFrame, year_start) -> DataFrame:
+    """Each new store's mean daily revenue by month since opening, against the mean of
+    all new stores of the same income group and age."""
+    store_months = new_store_months(star_all, year_start)
     peers = store_months.groupBy("region_group", "age_months").agg(
         F.avg("store_avg_revenue").alias("peer_avg_revenue"),
         F.count(F.lit(1)).alias("peer_count"))
@@ -148,6 +152,35 @@ def cohort_benchmark(star_all: DataFrame, year_start) -> DataFrame:
         F.when(F.col("peer_avg_revenue") != 0, F.col("store_avg_revenue") / F.col("peer_avg_revenue")).alias("ratio"))
 
 
+def store_lifecycle(star_all: DataFrame, year_start) -> DataFrame:
+    """Monthly growth of new stores for each income group, relative to established ones.
+
+    A new store's mean daily revenue is set against that of the group's old stores in the same
+    calendar month, which takes out season and trend. The logarithm of that ratio is regressed on
+    months since opening, with an intercept for every store: only how a store changes counts, not
+    its level. Store-months where either revenue is 0 or no old store sold are left out.
+    """
+    old = star_all.filter(store_age("opening_date", year_start) == "old")
+    base = old.groupBy(region_group("avg_income").alias("region_group"), month_start("date_id").alias("sales_month")).agg(
+        mean_money("revenue").alias("base"))
+    months = new_store_months(star_all, year_start).join(base, ["region_group", "sales_month"])
+    months = months.filter((F.col("store_avg_revenue") > 0) & (F.col("base") > 0)).select(
+        "region_group", "store_id", F.col("age_months").cast("double").alias("x"),
+        F.log(F.col("store_avg_revenue") / F.col("base")).alias("y"))
+    n = F.count(F.lit(1))
+    stores = months.groupBy("region_group", "store_id").agg(
+        n.alias("n"), (n * F.var_pop("x")).alias("xx"), (n * F.covar_pop("x", "y")).alias("xy"), (n * F.var_pop("y")).alias("yy"))
+    groups = stores.groupBy("region_group").agg(
+        n.alias("n_stores"), F.sum("n").alias("n_store_months"), *(F.sum(c).alias(c) for c in ("xx", "xy", "yy")))
+    slope = F.when(F.col("xx") > 0, F.col("xy") / F.col("xx"))
+    freedom = F.col("n_store_months") - F.col("n_stores") - 1
+    residual = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0))
+    return groups.select(
+        "region_group", "n_stores", "n_store_months", slope.alias("slope"),
+        F.when(slope.isNotNull() & (freedom > 0), F.sqrt(residual / freedom / F.col("xx"))).alias("std_err"),
+        (F.exp(slope) - 1).alias("monthly_growth"))
+
+
 def region_yoy_growth(region_month: DataFrame) -> DataFrame:
     """Revenue and transaction growth of each region-month over the same month a year
     earlier, from the region-month mart; null when that month has no row or a zero
