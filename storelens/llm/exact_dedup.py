@@ -74,6 +74,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that `exact_duplicates` keeps, with all their columns."""
-    dropped = exact_duplicates(docs, id_column, text_column).where("not kept").select(F.col(id_column).alias("_dropped"))
-    return docs.join(dropped, F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
+    """The documents that `exact_duplicates` keeps, with all their columns.
+
+    Rows are dropped by id and text together: others may share the id, or have none either."""
+    dropped = exact_duplicates(docs, id_column, text_column).where("not kept")
+    dropped = dropped.select(F.col(id_column).alias("_dropped"), F.col("text_sha256").alias("_dropped_text")).distinct()
+    digest = F.sha2(one_spaced(text_column).cast("binary"), 256)
+    same = F.col(id_column).eqNullSafe(F.col("_dropped")) & (F.col("_text_sha256") == F.col("_dropped_text"))
+    return docs.withColumn("_text_sha256", digest).join(dropped, same, "left_anti").drop("_text_sha256")

@@ -35,6 +35,13 @@ def test_exact_groups(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(min(ids) for ids in groups.values())
 
 
+def test_unique_texts_stay_beside_copies_with_the_same_id(spark):
+    rows = [(1, "copy"), (None, "copy"), (None, "unique"), (2, "copy"), (2, "unique too"), (None, None)]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert {tuple(r) for r in kept.collect()} == {(1, "copy"), (None, "unique"), (2, "unique too"), (None, None)}
+
+
 def near_components(texts: list[str | None]) -> list[int]:
     """Components by comparing all pairs."""
     sets = []
