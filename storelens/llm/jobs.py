@@ -22,6 +22,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 4096
 SHARDS = 24
+COMPONENT_PERCENT = 85  # similarity from which documents are reported as near-duplicates
+NEAR_COPY_PERCENT = 80  # similarity from which only one of two documents is kept for training
 LEAST_QUALITY = 0.3  # score from which a document counts as good
 
 
@@ -51,7 +53,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-duplicates of each document."""
-    return near_dedup.near_duplicates(documents(spark, data_dir))
+    return near_dedup.near_duplicates(documents(spark, data_dir), COMPONENT_PERCENT)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,14 @@
    These are all compared too, so nothing is lost, while a group of thousands of copies, mostly
    joined by its hub, isn't expanded into all its pairs.
 
-With 32 bands of 6 values, a pair at the threshold of 0.85 is missed by the bands with a
-probability of 3 in 10 million. The sketches' limit is 5 standard deviations below it.
+The least similarity of linked documents is given in percent. The number of bands follows from it,
+so that they miss a pair at the threshold with a probability of 3 in 10 million at most, and so
+does the sketches' limit, which lies over 5 standard deviations beyond what is expected there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +33,10 @@ from storelens.llm.word_codes import WordCodes
 from storelens.session import Scratch
 
 WORDS = 5  # in a shingle
-PERCENT = 85  # least similarity of linked documents
-SAMPLES, BANDS, ROWS = 1024, 32, 6
+SAMPLES, ROWS = 1024, 6  # values of a document, and of a band
+MISSED = 3e-7  # probability that no band holds a pair at the threshold
 SKETCH_BITS = 2048
-MOST_DIFFERENT_BITS = 363  # 265 expected at the threshold, with a standard deviation of about 19.5
+DEVIATIONS = 5.25  # from the expected number of different bits to the limit
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1 << 31, size=SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -44,6 +46,28 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _digests = WordCodes(lambda words: [xxhash.xxh3_64_digest(w) for w in words])
 
 
+def bands_for(percent: int) -> int:
+    """Bands that are needed to find pairs with a similarity of `percent`."""
+    agree = (percent / 100) ** ROWS
+    bands = math.ceil(math.log(MISSED) / math.log1p(-agree)) if 0 < agree < 1 else 1
+    if not 0 < percent <= 100 or bands * ROWS > SAMPLES:
+        raise ValueError(f"{SAMPLES} values are too few to find pairs with a similarity of {percent} %")
+    return bands
+
+
+def most_different_bits(percent: int) -> int:
+    """Bits in which the sketches of two documents with a similarity of `percent` may differ.
+
+    Each value that differs flips a bit for either document. How many do is binomial, and the
+    bits on which an odd number of flips falls vary besides."""
+    apart = 1 - percent / 100
+    flips = 2 * SAMPLES * apart
+    even = math.exp(-2 * flips / SKETCH_BITS)
+    expected = SKETCH_BITS / 2 * (1 - even)
+    variance = 4 * SAMPLES * apart * (1 - apart) * even**2 + SKETCH_BITS / 4 * (1 - even**2) - flips * even**2
+    return round(expected + DEVIATIONS * math.sqrt(max(variance, 0)))
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * _STEP
     return x ^ (x >> np.uint64(29))
@@ -72,7 +96,7 @@ def _samples(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, samples = [], [], []
         for text in batch.column(1):
@@ -83,9 +107,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not sizes:
             continue
         values = np.array(samples, np.uint64)
-        bands = np.arange(BANDS, dtype=np.uint64)[None, :]
+        bands = np.arange(n_bands, dtype=np.uint64)[None, :]
         for k in range(ROWS):
-            bands = _mixed(bands + values[:, k : BANDS * ROWS : ROWS])
+            bands = _mixed(bands + values[:, k : n_bands * ROWS : ROWS])
         bits = (_mixed(values ^ _SALTS) >> np.uint64(20)) % np.uint64(SKETCH_BITS)
         rows = np.arange(len(values), dtype=np.uint64)[:, None] * np.uint64(SKETCH_BITS)
         odd = np.bincount((bits + rows).ravel().astype(np.int64), minlength=len(values) * SKETCH_BITS) & 1
@@ -93,12 +117,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = lambda flat, n: pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * n, pa.array(flat))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-             lists(bands.view(np.int64).ravel(), BANDS), lists(sketches, SKETCH_BITS // 64)],
+             lists(bands.view(np.int64).ravel(), n_bands), lists(sketches, SKETCH_BITS // 64)],
             names=["id", "n_shingles", "set_key", "bands", "sketch"],
         )
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b, text_a, text_b) whose full shingle sets are similar enough."""
     last, other = None, None  # pairs come in the order of b
     for batch in batches:
@@ -108,34 +132,34 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 last, other = b.as_py(), shingles(text_b.as_py())
             own = shingles(text_a.as_py())
             common = len(np.intersect1d(own, other, assume_unique=True))
-            linked.append(100 * common >= PERCENT * (len(own) + len(other) - common))
+            linked.append(100 * common >= percent * (len(own) + len(other) - common))
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that the full texts confirm."""
     first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
     both = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_confirmed, "a long, b long")
+    return both.mapInArrow(lambda batches: _confirmed(batches, percent), "a long, b long")
 
 
-def _alike(x: Column, y: Column) -> Column:
-    """Whether two sketches allow a similarity of PERCENT."""
+def _alike(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sketches allow a similarity of `percent`."""
     different = [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_BITS // 64)]
-    return sum(different[1:], different[0]) <= MOST_DIFFERENT_BITS
+    return sum(different[1:], different[0]) <= most_different_bits(percent)
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document: id, n_shingles, component_id, kept.
 
-    Two documents are linked if their sets of shingles have at least PERCENT of their union in
+    Two documents are linked if their sets of shingles have at least `percent` % of their union in
     common. A component's smallest id is its component_id, and that document is kept. Documents
     without words have no shingles and no links; null ids have no links either. Ids are unique;
     rows that repeat an id and its text are kept or dropped together."""
-    scratch = Scratch(docs.sparkSession, "near-dedup")
+    scratch, n_bands = Scratch(docs.sparkSession, "near-dedup"), bands_for(percent)
     text = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = "id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
-    signed = scratch.store(text.mapInArrow(_signatures, schema), "signatures")
+    signed = scratch.store(text.mapInArrow(lambda batches: _signatures(batches, n_bands), schema), "signatures")
 
     usable = signed.where("set_key is not null and id is not null")
     classes = scratch.store(usable.groupBy("set_key").agg(F.min("id").alias("id")), "classes")
@@ -154,8 +178,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     hubs = ranks.select("bucket", (-F.col("hub.of")).alias("b"))
     pairs = members.select("bucket", F.col("id").alias("a")).join(hubs, "bucket").where("a <> b").select("a", "b").distinct()
     sketch = lambda x: sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"))
-    likely = pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(_alike(F.col("sketch_a"), F.col("sketch_b")))
-    links = scratch.store(_links(likely.select("a", "b"), texts), "hub-links")
+    likely = pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(_alike(F.col("sketch_a"), F.col("sketch_b"), percent))
+    links = scratch.store(_links(likely.select("a", "b"), texts, percent), "hub-links")
     found = connected_components(links, scratch, "hub-components")
 
     # Pairs across components, each in the first bucket that it shares.
@@ -172,8 +196,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first_shared = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True) == F.col("x.band") + 1
     across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id"))
                     & (F.col("x.component") != F.col("y.component"))
-                    & _alike(F.col("x.sketch"), F.col("y.sketch")) & first_shared)
-    more = scratch.store(_links(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), texts), "cross-links")
+                    & _alike(F.col("x.sketch"), F.col("y.sketch"), percent) & first_shared)
+    more = scratch.store(_links(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), texts, percent), "cross-links")
     scratch.drop("texts", "members", "degrees", "placed", "representatives")
 
     found = connected_components(links.union(more), scratch, "components")
@@ -186,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that `near_duplicates` keeps, with all their columns."""
-    dropped = near_duplicates(docs, id_column, text_column).where("not kept").select(F.col(id_column).alias("_dropped"))
+    dropped = near_duplicates(docs, percent, id_column, text_column).where("not kept").select(F.col(id_column).alias("_dropped"))
     return docs.join(dropped, F.col(id_column) == F.col("_dropped"), "left_anti")

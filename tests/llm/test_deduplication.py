@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from storelens.llm import chunk_dedup, exact_dedup, near_dedup
 from storelens.llm.components import connected_components
 from storelens.session import Scratch
@@ -42,7 +43,7 @@ def test_unique_texts_stay_beside_copies_with_the_same_id(spark):
     assert {tuple(r) for r in kept.collect()} == {(1, "copy"), (None, "unique"), (2, "unique too"), (None, None)}
 
 
-def near_components(texts: list[str | None]) -> list[int]:
+def near_components(texts: list[str | None], percent: int) -> list[int]:
     """Components by comparing all pairs."""
     sets = []
     for text in texts:
@@ -51,13 +52,14 @@ def near_components(texts: list[str | None]) -> list[int]:
     label = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and label[a] != label[b]:
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
                 low, high = sorted((label[a], label[b]))
                 label = [low if x == high else x for x in label]
     return label
 
 
-def test_near_components_equal_all_pairs(documents):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_components_equal_all_pairs(documents, percent):
     texts = list(ODD)
     draw = random.Random(3)
     for group in range(3):
@@ -67,12 +69,19 @@ def test_near_components_equal_all_pairs(documents):
             for _ in range(draw.randrange(9)):
                 copy[draw.randrange(len(copy))] = "new" + str(draw.random())
             texts.append(" ".join(copy))
-    found = {r["doc_id"]: r for r in near_dedup.near_duplicates(documents(texts)).collect()}
-    want = near_components(texts)
+    found = {r["doc_id"]: r for r in near_dedup.near_duplicates(documents(texts), percent).collect()}
+    want = near_components(texts, percent)
     assert [found[i]["component_id"] for i in range(len(texts))] == want
     assert all(found[i]["kept"] == (want[i] == i) for i in range(len(texts)))
 
 
+def test_training_text_keeps_one_of_two_texts_that_are_80_percent_alike(spark, documents):
+    base = words(104, 1)  # 100 shingles, of which two changed words replace 10: 90 of 110 in common
+    copy = [w if i not in (30, 60) else "new" for i, w in enumerate(base)]
+    kept = corpus_pipeline.drop_near_copies(spark, documents([" ".join(base), " ".join(copy)]), "")
+    assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
 def test_components_of_a_long_path(spark):
     order = random.Random(1).sample(range(300), 300)
     edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(299) if i != 150], "a long, b long")
@@ -103,6 +112,6 @@ def test_chunks_resist_insertion():
     assert len(before - after) <= 2
 
 
-@pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, chunk_dedup.remove_repeated_passages])
+@pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, lambda docs: near_dedup.near_duplicates(docs, 85), chunk_dedup.remove_repeated_passages])
 def test_empty_table(documents, operator):
     assert operator(documents(["x"]).where("false")).count() == 0
