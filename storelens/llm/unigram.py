@@ -4,6 +4,8 @@ Of all ways to write a text with the vocabulary's pieces, the one with the highe
 scores is chosen (Viterbi). The pieces lie in a double-array trie, which is walked from every
 byte of many words at once. Blanks become the marker U+2581, one precedes the text, and
 characters without a piece are written as bytes, so decoding gives back every text exactly.
+Markers only stand at the start of pieces. The best pieces of a text are therefore those of its
+words one by one, each with all the blanks before it.
 
 A vocabulary that was made by merging holds ranks instead of probabilities. By Zipf's law the
 piece of rank r then counts as 1 / (r + RANK_OFFSET) of the total.
@@ -11,6 +13,7 @@ piece of rank r then counts as 1 / (r + RANK_OFFSET) of the total.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +26,7 @@ from storelens.llm.word_codes import WordCodes
 MARKER = "▁".encode()
 RANK_OFFSET = 10
 BYTE_PENALTY = 10.0  # by which a byte scores less than the rarest piece
+SPACED_WORD = re.compile(rb" ( *[^ ]*)")  # a word with the blanks before it, but for the first
 
 
 class DoubleArray:
@@ -86,8 +90,8 @@ class Pieces:
         self.bytes = np.array([found.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         names = [found.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (found.is_byte(i) or found.is_control(i) or found.is_unknown(i) or found.is_unused(i))]
-        # Blanks separate words, so pieces with a marker after their first character never fit.
-        plain = [i for i in plain if "▁" not in names[i][1:]]
+        # Texts are coded word by word, so a piece may start with blanks but hold none further on.
+        plain = [i for i in plain if "▁" not in names[i].lstrip("▁")]
         raw = np.array([found.get_score(i) for i in ids])
         ranked = (raw[plain] == np.round(raw[plain])).all()
         self.scores = np.zeros(len(names))
@@ -95,6 +99,7 @@ class Pieces:
         self.byte_score = self.scores[plain].min() - BYTE_PENALTY
         self.scores[self.bytes] = self.byte_score
         self.trie = DoubleArray({names[i].encode(): i for i in plain})
+        self.blanks = np.array([len(n) - len(n.lstrip("▁")) for n in names])  # before each piece's word
         self.text = [b""] * len(names)
         for i in plain:
             self.text[i] = names[i].encode().replace(MARKER, b" ")
@@ -104,16 +109,20 @@ class Pieces:
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids (little-endian 32-bit) of the best pieces of each word, a blank before it.
 
-        A marker that the word itself holds is written as bytes."""
-        lengths = np.array([len(w) + len(MARKER) for w in words])
-        text = np.frombuffer(b"".join(MARKER + w for w in words), np.uint8)
+        Words may start with more blanks. A marker that the word itself holds is written as bytes."""
+        blanks = np.array([1 + len(w) - len(w.lstrip(b" ")) for w in words])
+        marked = [MARKER * n + w[n - 1 :] for n, w in zip(blanks.tolist(), words, strict=True)]
+        lengths = np.array([len(w) for w in marked])
+        text = np.frombuffer(b"".join(marked), np.uint8)
         first = np.cumsum(lengths) - lengths
         place = np.arange(len(text)) - np.repeat(first, lengths)
         word_end = np.repeat(first + lengths, lengths)
+        blanks_end = np.repeat(len(MARKER) * blanks, lengths)
 
         starts, ends, ids = [], [], []
         for at, length, value in self.trie.matches(text):
-            fits = (at + length <= word_end[at]) & ((place[at] == 0) | ~self._marks(text, at))
+            held = len(MARKER) * self.blanks[value]
+            fits = (at + length <= word_end[at]) & ((held == 0) | (place[at] + held <= blanks_end[at]))
             starts.append(at[fits])
             ends.append(at[fits] + length)
             ids.append(value[fits])
@@ -141,11 +150,6 @@ class Pieces:
             back[end[a + hits]] = a + hits  # of equal scores the first edge
         return self._paths(words, first, lengths, start, piece, back, text)
 
-    def _marks(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Whether a marker starts at each place."""
-        inside = np.minimum(at + 2, len(text) - 1)
-        return (text[at] == MARKER[0]) & (text[inside - 1] == MARKER[1]) & (text[inside] == MARKER[2])
-
     def _paths(self, words, first, lengths, start, piece, back, text) -> list[bytes]:
         """Follow every word's best edges from its end to its start, all words at once."""
         at, owner = first + lengths, np.arange(len(words))
@@ -183,6 +187,12 @@ class Pieces:
         return b"".join(map(self.text.__getitem__, ids.tolist())).decode()[1:]
 
 
+def spaced_words(text: bytes) -> list[bytes]:
+    """The text's words, each with the blanks before it but for one; the first has one before the text."""
+    text = b" " + text
+    return SPACED_WORD.findall(text) if b"  " in text else text[1:].split(b" ")
+
+
 _loaded: dict[int, tuple[Pieces, WordCodes]] = {}
 
 
@@ -205,7 +215,7 @@ def load_model(spark: SparkSession, path: str):
 def _encode(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     pieces, codes = _pieces(model)
     for batch in batches:
-        words = (text.as_py().encode().split(b" ") if text.as_py() else [] for text in batch.column(1))
+        words = (spaced_words(text.as_py().encode()) if text.as_py() else [] for text in batch.column(1))
         found = [np.frombuffer(ids, "<i4") for ids in codes.each(words)]
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
         ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, "<i4"), *found]), pa.int32()))

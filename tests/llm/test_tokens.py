@@ -104,3 +104,23 @@ def test_unigram_round_trip_and_best_score(spark, documents):
             best.append(max([*ways, best[end - 1] + len(text[end - 1].encode()) * pieces.byte_score]))
         ids = np.frombuffer(pieces.encode_words([word.encode()])[0], "<i4")
         assert pieces.scores[ids].sum() == pytest.approx(best[-1])
+
+
+def test_whole_texts_with_runs_of_blanks_have_the_best_score(documents):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        pieces = unigram.Pieces(file.read())
+    model = SentencePieceProcessor(model_file=path)
+    plain = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    known = {model.id_to_piece(i).replace("▁", " ").encode(): -np.log(unigram.RANK_OFFSET - model.get_score(i)) for i in plain}
+    texts = ["if x:\n    return y", "if x:    return y", "a  b", "   a ", " ", "  ", "a" + " " * 40, "name      sum\nüx          12", "▁  ▁▁   ▁a", "no runs"]
+    rows = {r["doc_id"]: r for r in unigram.decode_pieces(unigram.encode_pieces(documents(texts), path), path).collect()}
+    for i, whole in enumerate(texts):
+        text, best = " " + whole, [0.0]
+        for end in range(1, len(text) + 1):
+            ways = [best[a] + known[text[a:end].encode()] for a in range(end) if text[a:end].encode() in known]
+            best.append(max([*ways, best[end - 1] + len(text[end - 1].encode()) * pieces.byte_score]))
+        assert rows[i]["text"] == whole
+        assert rows[i]["log_score"] == pytest.approx(best[-1])
