@@ -3,7 +3,8 @@
 A document's histogram of character classes and of its language's most common words is compared
 with those of the whole corpus's documents in each language, by Jensen-Shannon distance. The
 closest language counts, so a missing or wrong language label does no harm. Short documents have
-noisy histograms and are not judged by them.
+noisy histograms and are not judged by them, nor are documents in a language of which the corpus
+holds too few words to tell what it looks like.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ CLASSES = {
     "stops": r"[^.,;:?'\"()-]+",
 }
 COMMON_WORDS = 12  # words in a language's reference
-MIN_LANGUAGE_SHARE = 0.001  # of all labelled documents, for a language to have a reference
+MIN_REFERENCE_WORDS = 1000  # in a language's documents, for it to have a reference
 
 # Documents under these lengths are not compared; distances lie between 0 and 1.
 MIN_CHARACTERS, MAX_CHARACTER_DISTANCE = 200, 0.28
@@ -64,49 +65,28 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def common_words(docs: DataFrame, text_column: str, lang_column: str, k: int = COMMON_WORDS) -> dict[str, list[str]]:
-    """The k most frequent words of each language, over all documents with a language.
+def common_words(docs: DataFrame, text_column: str, lang_column: str, k: int = COMMON_WORDS) -> dict[str, dict[str, float]]:
+    """The k most frequent words of each language and their shares, over all documents with a language.
 
-    Languages are few and k is fixed, so the answer is small; rare labels have no reference."""
-    labelled = docs.where(F.col(lang_column).isNotNull()).select(F.col(lang_column).alias("lang"), text_column)
-    languages = labelled.groupBy("lang").agg(F.count("*").alias("n")).withColumn("all", F.sum("n").over(Window.partitionBy()))
+    Languages are few and k is fixed, so the answer is small. How rare a language is among the
+    documents doesn't matter, only that it has MIN_REFERENCE_WORDS."""
+    labelled = docs.where(F.col(lang_column).isNotNull()).select(F.col(lang_column).cast("string").alias("lang"), text_column)
     counts = labelled.select("lang", F.explode(words_of(text_column)).alias("word")).groupBy("lang", "word").count()
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("all")).where(F.col("all") >= MIN_REFERENCE_WORDS)
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= k)
-    frequent = languages.where(F.col("n") >= F.col("all") * MIN_LANGUAGE_SHARE).select("lang")
-    found: dict[str, list[str]] = {}
-    for row in top.join(frequent, "lang").orderBy("lang", "rank").collect():
-        found.setdefault(row["lang"], []).append(row["word"])
+    top = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= k).join(totals, "lang")
+    found: dict[str, dict[str, float]] = {}
+    for row in top.orderBy("lang", "rank").collect():
+        found.setdefault(row["lang"], {})[row["word"]] = row["count"] / row["all"]
     return found
 
 
-def _features(docs: DataFrame, id_column: str, text_column: str, lang_column: str, common: dict[str, list[str]]) -> DataFrame:
-    """Counts of each document: those of the rules, its character classes and its common words."""
-    vocabulary = sorted({w for words in common.values() for w in words})
-    text = docs.select(F.col(id_column).alias("id"), F.col(lang_column).cast("string").alias("lang"),
-                       text_of(text_column).alias("text"), words_of(text_column).alias("words"))
-    kept = F.filter("words", lambda w: w.isin(vocabulary)) if vocabulary else F.array().cast("array<string>")
-    equals = lambda word: lambda x: x == word
-    counts = let(kept, lambda w: F.array(*(F.size(F.filter(w, equals(word))) for word in vocabulary)))
-    left = lambda pattern: F.length(F.regexp_replace("text", pattern, "")).cast("long")
-    return text.select(
-        "id", "lang",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
-        left(SYMBOLS).alias("n_symbols"),
-        repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.array(*(left(pattern) for pattern in CLASSES.values())).alias("classes"),
-        (counts if vocabulary else F.array().cast("array<int>")).alias("common"),
-    )
-
+def _with_rest(shares: list[float]) -> Column:
+    """The shares and what they leave of 1, as an array."""
+    return F.array(*map(F.lit, [*shares, max(1 - sum(shares), 0.0)]))
 
-def _with_rest(shares: list[float]) -> list[float]:
-    """The shares and what they leave of 1."""
-    return [*shares, max(1 - sum(shares), 0.0)]
 
-
-def _distance(counts: Column, total: Column, reference: list[float]) -> Column:
+def _distance(counts: Column, total: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (base 2) of a row's histogram from a reference.
 
     The histogram's last class is what the counts leave of the total."""
@@ -116,8 +96,43 @@ def _distance(counts: Column, total: Column, reference: list[float]) -> Column:
     shares = F.transform(counts, lambda c: c / total)
     rest = lambda p: F.greatest(1 - F.aggregate(p, F.lit(0.0), add), F.lit(0.0))
     histogram = let(shares, lambda p: F.concat(p, F.array(rest(p))))
-    terms = F.zip_with(histogram, F.array(*map(F.lit, reference)), term)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), add) / 2, F.lit(0.0)))
+    return F.sqrt(F.greatest(F.aggregate(F.zip_with(histogram, reference, term), F.lit(0.0), add) / 2, F.lit(0.0)))
+
+
+def _word_distance(words: Column, common: dict[str, dict[str, float]]) -> Column:
+    """Distance of a text's common words from those of the closest language."""
+    if not common:
+        return F.lit(None).cast("double")
+    references = F.array(*(F.struct(F.array(*map(F.lit, of)).alias("words"), _with_rest([*of.values()]).alias("shares"))
+                           for of in common.values()))
+    kept = F.filter(words, lambda w: w.isin(sorted({w for of in common.values() for w in of})))
+    count = lambda found: lambda word: F.struct(word.alias("word"), F.size(F.filter(found, lambda x: x == word)).alias("n"))
+    counted = let(kept, lambda found: F.transform(F.array_distinct(found), count(found)))
+
+    def closest(counts: Column) -> Column:
+        count_of = lambda word: F.coalesce(F.get(F.filter(counts, lambda x: x["word"] == word), F.lit(0))["n"], F.lit(0))
+        return F.array_min(F.transform(references, lambda of: _distance(F.transform(of["words"], count_of), F.size(words), of["shares"])))
+
+    return let(counted, closest)
+
+
+def _features(docs: DataFrame, id_column: str, text_column: str, lang_column: str, common: dict[str, dict[str, float]]) -> DataFrame:
+    """Counts of each document, its character classes, and how far its common words are from the languages'."""
+    text = docs.select(F.col(id_column).alias("id"), F.col(lang_column).cast("string").alias("lang"),
+                       text_of(text_column).alias("text"), words_of(text_column).alias("words"))
+    left = lambda pattern: F.length(F.regexp_replace("text", pattern, "")).cast("long")
+    # A language without a reference can't be told from the others' references.
+    comparable = F.col("lang").isNull() | F.col("lang").isin([*common])
+    return text.select(
+        "id", "lang", comparable.alias("comparable"),
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
+        left(SYMBOLS).alias("n_symbols"),
+        repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+        F.array(*(left(pattern) for pattern in CLASSES.values())).alias("classes"),
+        F.when(comparable & (F.size("words") >= MIN_COMPARED_WORDS), _word_distance(F.col("words"), common)).alias("word_distance"),
+    )
 
 
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -126,34 +141,24 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     A document fails if it has under MIN_WORDS words or over MAX_REPEATED_PERCENT of them in
     repeated windows, or if it is long enough to compare and its characters or common words are
-    too far from every language. A distance is null where it isn't compared."""
+    too far from every language. A distance is null where it isn't compared: in short documents,
+    and in those whose language has no reference."""
     scratch = Scratch(docs.sparkSession, "quality-rules")
     common = common_words(docs, text_column, lang_column)
-    vocabulary = sorted({w for words in common.values() for w in words})
     rows = scratch.store(_features(docs, id_column, text_column, lang_column, common), "features")
 
-    sums = [F.sum("n_words").alias("n_words"), F.sum("word_chars").alias("word_chars"),
-            *(F.sum(F.col("classes")[i]).alias(f"class_{i}") for i in range(len(CLASSES))),
-            *(F.sum(F.col("common")[i]).alias(f"common_{i}") for i in range(len(vocabulary)))]
-    languages = rows.where(F.col("lang").isin(list(common))).groupBy("lang").agg(*sums).collect()
-
-    by_class, by_word = [], []
-    for of in languages:
-        shares = [of[f"class_{i}"] / max(of["word_chars"], 1) for i in range(len(CLASSES))]
-        by_class.append(_distance(F.col("classes"), F.col("word_chars"), _with_rest(shares)))
-        places = [vocabulary.index(w) for w in common[of["lang"]]]
-        shares = [of[f"common_{i}"] / max(of["n_words"], 1) for i in places]
-        counts = F.array(*(F.col("common")[i] for i in places))
-        by_word.append(_distance(counts, F.col("n_words"), _with_rest(shares)))
-
-    closest = lambda x: F.array_min(F.array(*x)) if x else F.lit(None).cast("double")
+    sums = [F.sum("word_chars").alias("word_chars"), *(F.sum(F.col("classes")[i]).alias(f"class_{i}") for i in range(len(CLASSES)))]
+    languages = rows.where(F.col("lang").isin([*common])).groupBy("lang").agg(*sums).collect()
+    references = F.array(*(_with_rest([of[f"class_{i}"] / max(of["word_chars"], 1) for i in range(len(CLASSES))]) for of in languages))
+    closest = F.array_min(F.transform(references, lambda of: _distance(F.col("classes"), F.col("word_chars"), of)))
+    character_distance = closest if languages else F.lit(None).cast("double")
+
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     far = (F.coalesce(F.col("character_distance") > MAX_CHARACTER_DISTANCE, F.lit(False))
            | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False)))
     return (
         rows.withColumn("base_failed", failed)
-        .withColumn("character_distance", F.when(F.col("word_chars") >= MIN_CHARACTERS, closest(by_class)))
-        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_COMPARED_WORDS, closest(by_word)))
+        .withColumn("character_distance", F.when(F.col("comparable") & (F.col("word_chars") >= MIN_CHARACTERS), character_distance))
         .select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "base_failed", "character_distance", "word_distance", (~F.col("base_failed") & ~far).alias("kept"))
     )

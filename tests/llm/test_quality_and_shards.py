@@ -31,6 +31,21 @@ def test_rule_counts(documents):
     assert found == {i: counts(t) for i, t in enumerate(TEXTS)}
 
 
+def test_rare_languages_are_judged_by_themselves_or_not_at_all(documents):
+    # Two made-up languages: one is in all but 10 of 12,010 documents, the other in these.
+    random = np.random.default_rng(2)
+    draw = lambda start, n: " ".join(f"{start}{x}" for x in np.minimum(random.zipf(1.3, n), 10**6))
+    for n_words in (200, 110):  # enough for a reference of its own, and too few
+        rare = [draw("o", n_words) for _ in range(10 if n_words == 200 else 5)]
+        texts = [draw("a", 150) for _ in range(50)] + ["a1 a2"] * 11_950 + rare
+        langs = ["aa"] * 12_000 + ["oo"] * len(rare)
+        docs = documents(texts, langs)
+        assert list(quality_rules.common_words(docs, "text", "lang")) == (["aa", "oo"] if n_words == 200 else ["aa"])
+        found = quality_rules.quality_verdicts(docs).where("doc_id >= 12000").collect()
+        assert all((r["word_distance"] is None) == (n_words < 200) for r in found)
+        assert all(r["kept"] or r["base_failed"] for r in found) and not all(r["base_failed"] for r in found)
+
+
 def test_shards_hold_equal_rows_and_mixtures(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"),
                                       F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50 == 1, None).otherwise((F.col("id") % 7).cast("string")).alias("source"))
