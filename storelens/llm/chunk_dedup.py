@@ -3,8 +3,12 @@
 A gear hash rolls over the last bytes of the text, and a chunk ends after a word where the hash
 is the largest among its neighbours. Chunk ends thus depend on the words around them only: text
 inserted before a passage doesn't shift the chunks inside it. Chunks with equal digests are
-copies; the document with the smallest id keeps them. Where enough words in a row are copies,
-they are cut out of the other documents.
+copies; the document with the smallest id keeps them. Where enough words or characters in a row
+are copies, they are cut out of the other documents.
+
+Long stretches without white space, as in Chinese, Japanese or Thai, are first divided into pieces
+of a few characters in the same way, which then count as words. Where a text repeats the same few
+words, hashes are equal; chunks then end at every so many of the largest ones.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ from storelens.llm.text import text_of
 from storelens.session import Scratch
 
 REACH = 3  # words on either side that a chunk's end has to exceed
-MIN_WORDS = 15  # words in a row that have to be copies to be removed
+LONG_STRETCH = 24  # bytes without white space from which characters are told apart
+MIN_WORDS, MIN_CHARACTERS = 15, 150  # of either, so many in a row have to be copies to be removed
 
 _GEAR = np.random.default_rng(11).integers(1 << 32, size=256, dtype=np.uint32)
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -35,6 +40,27 @@ def gear_hashes(text: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def peaks(values: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each value is the largest among `reach` neighbours on either side.
+
+    Of equal ones the first is, and then any that lies a whole neighbourhood behind the last peak."""
+    padded = np.zeros(len(values) + 2 * reach, np.int64)
+    padded[reach : reach + len(values)] = values
+    own, first, largest = padded[reach : reach + len(values)], np.ones(len(values), bool), np.ones(len(values), bool)
+    for k in range(1, reach + 1):
+        before, behind = padded[reach - k : len(padded) - reach - k], padded[reach + k : len(values) + reach + k]
+        first &= (own > before) & (own >= behind)
+        largest &= (own >= before) & (own >= behind)
+    equal = np.flatnonzero(largest & ~first)
+    if len(equal):
+        found, last = np.flatnonzero(first), -1
+        before = np.append(-1, found)[np.searchsorted(found, equal)]
+        for at, peak in zip(equal.tolist(), before.tolist(), strict=True):
+            if at - max(last, peak) > 2 * reach:
+                first[at], last = True, at
+    return first
+
+
 def chunk_starts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(first byte of each word, numbers of the words that start a chunk)."""
     space = _IS_SPACE[text]
@@ -45,12 +71,14 @@ def chunk_starts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return words, words
     if len(ends) < len(words):
         ends = np.append(ends, len(text))
-    value = np.zeros(len(words) + 2 * REACH, np.int64)
-    value[REACH : REACH + len(words)] = gear_hashes(text)[ends - 1]
-    own, last = value[REACH:-REACH], np.ones(len(words), bool)
-    for k in range(1, REACH + 1):
-        last &= (own > value[REACH - k : len(value) - REACH - k]) & (own >= value[REACH + k : len(words) + REACH + k])
-    return words, np.unique(np.concatenate(([0], np.flatnonzero(last[:-1]) + 1)))
+    hashes = gear_hashes(text)
+    cuts = []
+    for i in np.flatnonzero(ends - words > LONG_STRETCH).tolist():
+        characters = words[i] + 1 + np.flatnonzero((text[words[i] + 1 : ends[i]] & 0xC0) != 0x80)
+        cuts.append(characters[peaks(hashes[characters - 1], 1)])
+    if cuts:
+        words, ends = (np.sort(np.concatenate((x, *cuts))) for x in (words, ends))
+    return words, np.unique(np.concatenate(([0], np.flatnonzero(peaks(hashes[ends - 1], REACH)[:-1]) + 1)))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +111,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document with passages that are copies: id, passages.
 
-    `passages` are (start, end) in characters, in order: runs of at least MIN_WORDS words whose
-    chunks occur in a document with a smaller id, or earlier in this one."""
+    `passages` are (start, end) in characters, in order: runs of at least MIN_WORDS words or
+    MIN_CHARACTERS characters whose chunks occur in a document with a smaller id, or earlier in this one."""
     scratch = Scratch(docs.sparkSession, "chunk-dedup")
     text = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = "id long, nth int, start int, end int, words int, digest long, again boolean"
@@ -97,7 +125,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     runs = copies.withColumn("run", F.col("nth") - F.row_number().over(in_order)).groupBy("id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")
     )
-    long_runs = runs.where(F.col("words") >= MIN_WORDS)
+    long_runs = runs.where((F.col("words") >= MIN_WORDS) | (F.col("end") - F.col("start") >= MIN_CHARACTERS))
     passages = long_runs.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
     found = scratch.store(passages, "passages")
     scratch.drop("chunks")

@@ -105,6 +105,20 @@ def test_passages_are_cut_from_all_but_the_first(documents):
         assert after[i].startswith(before) and after[i].endswith(behind)
 
 
+def test_passages_without_blanks_and_of_few_words_are_cut(documents):
+    def characters(n: int, seed: int) -> str:  # made-up text in Chinese characters
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5E00), k=n)))
+
+    unbroken, long_words = characters(400, 1), " ".join(w * 7 for w in words(12, 2))
+    for passage, around in [(unbroken, characters), (long_words, None), ("la " * 80, None), ("da di " * 50, None), ("one two three " * 40, None), ("z" * 500, None)]:
+        around = around or (lambda n, seed: " " + " ".join(words(n, seed)) + " ")
+        texts = [around(50 + i, 10 + i) + passage + around(60 + i, 20 + i) for i in range(4)]
+        after = {r["doc_id"]: r["text"] for r in chunk_dedup.remove_repeated_passages(documents(texts)).collect()}
+        for i in range(1, 4):
+            assert len(texts[i]) - len(after[i]) > 0.6 * len(passage), (passage[:20], i)
+            assert after[i].startswith(texts[i][:40]) and after[i].endswith(texts[i][-40:])
+
+
 def test_chunks_resist_insertion():
     text = " ".join(words(300, 5)).encode()
     spans = lambda raw: {raw[a:b] for w, c in [chunk_dedup.chunk_starts(np.frombuffer(raw, np.uint8))] for a, b in zip(w[c], w[c][1:])}
