@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    chunk_dedup, exact_dedup, language_crf, near_dedup, packing, quality_model, quality_rules, sharding, token_files, unigram,
+    chunk_dedup, exact_dedup, language_crf, near_dedup, packing, periodic_runs, quality_model, quality_rules, sharding, token_files, unigram,
 )
 from storelens.llm.text import training_fold
 from storelens.session import Scratch
@@ -101,3 +101,18 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances from the languages' references and verdict for each document."""
     return quality_rules.quality_verdicts(documents(spark, data_dir))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, the longest one, and digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    found = found.withColumn("best", best)
+    start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
