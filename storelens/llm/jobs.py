@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    chunk_dedup, exact_dedup, language_crf, near_dedup, packing, periodic_runs, quality_model, quality_rules, sharding, token_files, unigram,
+    chunk_dedup, exact_dedup, language_crf, near_dedup, packing, periodic_runs, quality_model, quality_rules, sharding, token_files, toxicity, unigram,
 )
 from storelens.llm.text import training_fold
 from storelens.session import Scratch
@@ -24,6 +24,7 @@ SEQUENCE_LENGTH = 4096
 SHARDS = 24
 COMPONENT_PERCENT = 85  # similarity from which documents are reported as near-duplicates
 NEAR_COPY_PERCENT = 80  # similarity from which only one of two documents is kept for training
+LEAST_TOXICITY = 0.5  # score from which a document counts as toxic
 LEAST_QUALITY = 0.3  # score from which a document counts as good
 
 
@@ -116,3 +117,12 @@ def run_summaries(docs: DataFrame) -> DataFrame:
         F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, with a model learned from the other folds' labels."""
+    docs = documents(spark, data_dir)
+    model = toxicity.fit_toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", (training_fold("doc_id") == 0).alias("held_out"), "score",
+                         (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted"))
