@@ -160,8 +160,9 @@ def runs(items: np.ndarray, longest: int) -> np.ndarray:
         first, level = last + 1, level + 1
     rows = np.concatenate(found)
     rows = rows[np.lexsort(rows.T[::-1])]
-    same = np.append(False, (rows[1:, :2] == rows[:-1, :2]).all(axis=1))
-    return rows[~same]  # of the periods of one stretch the smallest
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
+    return rows[new]  # of the periods of one stretch the smallest
 
 
 def _search(texts: list[list[bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:

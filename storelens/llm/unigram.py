@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from storelens.llm.word_codes import WordCodes
 MARKER = "▁".encode()
 RANK_OFFSET = 10
 BYTE_PENALTY = 10.0  # by which a byte scores less than the rarest piece
+CACHED_WORDS = 250_000  # words whose pieces a worker keeps; about 100 MB
 SPACED_WORD = re.compile(rb" ( *[^ ]*)")  # a word with the blanks before it, but for the first
 
 
@@ -91,14 +93,15 @@ class Pieces:
         names = [found.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (found.is_byte(i) or found.is_control(i) or found.is_unknown(i) or found.is_unused(i))]
         # Texts are coded word by word, so a piece may start with blanks but hold none further on.
-        plain = [i for i in plain if "▁" not in names[i].lstrip("▁")]
+        if several := [names[i] for i in plain if "▁" in names[i].lstrip("▁")]:
+            raise ValueError(f"pieces of several words aren't supported: {several[:3]}")
         raw = np.array([found.get_score(i) for i in ids])
         ranked = (raw[plain] == np.round(raw[plain])).all()
         self.scores = np.zeros(len(names))
         self.scores[plain] = -np.log(RANK_OFFSET - raw[plain]) if ranked else raw[plain]
         self.byte_score = self.scores[plain].min() - BYTE_PENALTY
         self.scores[self.bytes] = self.byte_score
-        self.trie = DoubleArray({names[i].encode(): i for i in plain})
+        self.plain = {names[i].encode(): i for i in plain}
         self.blanks = np.array([len(n) - len(n.lstrip("▁")) for n in names])  # before each piece's word
         self.text = [b""] * len(names)
         for i in plain:
@@ -106,6 +109,11 @@ class Pieces:
         for byte, i in enumerate(self.bytes):
             self.text[i] = bytes([byte])
 
+    @cached_property
+    def trie(self) -> DoubleArray:
+        """Built when a text is encoded; decoding has no use for it."""
+        return DoubleArray(self.plain)
+
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids (little-endian 32-bit) of the best pieces of each word, a blank before it.
 
@@ -202,7 +210,7 @@ def _pieces(model) -> tuple[Pieces, WordCodes]:
     if key not in _loaded:
         pieces = Pieces(model.value)
         _loaded.clear()
-        _loaded[key] = pieces, WordCodes(pieces.encode_words)
+        _loaded[key] = pieces, WordCodes(pieces.encode_words, CACHED_WORDS)
     return _loaded[key]
 
 
