@@ -73,11 +73,10 @@ def iso_weekday(d: str | Column) -> Column:
 
 def exceeds_decimal(c: str | Column, precision: int, scale: int) -> Column:
     """True when a non-null value needs more integer digits or decimal places than declared."""
-    value = col(c)
-    integer_digits = precision - scale
-    too_many_places = value.cast("decimal(38,18)") != F.round(value.cast("decimal(38,18)"), scale)
-    too_large = F.abs(value.cast("decimal(38,18)")) >= F.lit(10 ** integer_digits).cast("decimal(38,0)")
-    return value.isNotNull() & (too_many_places | too_large)
+    value, wide = col(c), col(c).try_cast("decimal(38,18)")
+    too_many_places = wide != F.round(wide, scale)
+    too_large = wide.isNull() | (F.abs(wide) >= F.lit(10 ** (precision - scale)).cast("decimal(38,0)"))
+    return value.isNotNull() & (too_large | too_many_places)
 
 
 def longer_than(c: str | Column, limit: int) -> Column:

@@ -500,7 +500,7 @@ def upsert_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _built(spark: SparkSession, data_dir: str) -> Warehouse:
     root = scratch_folder(spark, "warehouse")
-    return build.build_warehouse(spark, read_batch(spark, data_dir), root)
+    return build.build_warehouse(spark, read_batch(spark, data_dir), root, read_untyped(spark, data_dir))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,7 +511,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, then rerun the build over the finished warehouse; returns the stored fact."""
     wh = _built(spark, data_dir)
-    return build.restart_warehouse(spark, read_batch(spark, data_dir), wh.root).read_fact()
+    return build.restart_warehouse(spark, read_batch(spark, data_dir), wh.root, read_untyped(spark, data_dir)).read_fact()
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,6 +520,14 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.incremental_load(spark, read_batch(spark, data_dir, "second"), wh).read_fact()
 
 
+def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second delivery loaded, then loaded again as after a stop; returns the star of the stored fact."""
+    wh, second = _built(spark, data_dir), read_batch(spark, data_dir, "second")
+    build.incremental_load(spark, second, wh)
+    build.incremental_load(spark, second, wh)
+    return star.sales_star(wh.read_fact(), wh.read("dim_stores"), wh.read("dim_regions"))
+
+
 def refresh_sales_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the stored region-month mart; returns the stored mart."""
     return build.refresh_sales_region_month(_built(spark, data_dir))

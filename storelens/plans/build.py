@@ -1,13 +1,12 @@
 """Warehouse jobs: full build, restart, second-batch load and mart refreshes.
 
-Order of a full build: audit the raw inputs and stop if a clean key repeats with
-different values, then staging, dimensions, calendar, fact and marts. Every write
-is a full replacement of its table, so running the build again after a stop (at
-any point) or after success leaves every table as one uninterrupted build would.
-
-The second-batch load merges with type-1 upserts that never delete: regions keep
-their ids, stores are overwritten or inserted, and only the fact months that the
-batch touches are rewritten.
+Order of a full build: staging and the audit of the raw inputs, which stops the build if a
+clean key repeats with different values, then dimensions, fact and marts. All tables of a build
+or a load take effect together at its end, so one that stops leaves the warehouse as it was, and
+running it again gives what an uninterrupted run would have.
+
+The second-batch load merges with type-1 upserts that never delete: regions keep their ids,
+stores are overwritten or inserted, and the fact stores the changed rows alone.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ class MartInputs:
 def mart_inputs(wh: Warehouse) -> MartInputs:
     fact = wh.read("fact_sales")
     stores, regions = wh.read("dim_stores"), wh.read("dim_regions")
-    anchor = star.anchor_of(fact)
+    anchor = star.anchor_of(wh.latest_month())
     fact_90 = star.trailing_window(fact, anchor.window_90_start)
     fact_year = star.trailing_window(fact, anchor.window_year_start)
     return MartInputs(anchor, star.sales_star(fact, stores, regions), star.sales_star(fact_90, stores, regions),
@@ -62,14 +61,9 @@ def run_together(tasks: list) -> list:
 
 def refresh_marts(wh: Warehouse) -> MartInputs:
     """Recompute the four marts from the stored fact and dimensions (full refresh)."""
-    inputs = mart_inputs(wh)
-    run_together([
-        lambda: wh.write_region_month(marts.sales_region_month(inputs.star_all)),
-        lambda: wh.write("avg_check_ci_region_last90", marts.avg_check_ci(inputs.star_90)),
-        lambda: wh.write("sales_cohort_region", marts.cohort_revenue(inputs.star_year)),
-        lambda: wh.write("sales_region_last90", marts.revenue_decomposition(inputs.star_90)),
-    ])
-    return inputs
+    with wh.together():
+        refresh_sales_region_month(wh)
+        return refresh_window_marts(wh)
 
 
 def write_audit(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
@@ -78,7 +72,7 @@ def write_audit(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
     report = quality.audit_raw_inputs(spark, raw, clean)
     rows = report.collect()
     stored = spark.createDataFrame(rows, report.schema)
-    wh.write("audit_raw_inputs", stored.coalesce(1))
+    wh.write("audit_raw_inputs", stored.coalesce(1), at_once=True)  # also if the build is rejected
     return stored
 
 
@@ -90,38 +84,37 @@ def audit_before_load(spark: SparkSession, raw: dict[str, DataFrame], wh: Wareho
     return stored
 
 
-def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> Warehouse:
+def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
+                    delivered: dict[str, DataFrame] | None = None) -> Warehouse:
     """Full build of every layer from the raw first-batch inputs into `root`.
 
-    Raises DuplicateKeyError before writing any table when a clean table would hold
-    a key twice with different values; exact repeated rows are not an error.
+    `delivered` are the same inputs with the types of their files: the audit then sees
+    decimal places and sizes that a cast to the declared types changes. Raises
+    DuplicateKeyError, with only the audit report stored, when a clean table would hold a
+    key twice with different values; exact repeated rows are not an error.
     """
     ensure_checkpoint_dir(spark)
     wh = Warehouse(spark, root)
-    # The clean layer is computed once, into the shared checkpoint folder: the audit
-    # reads it to decide whether the build may go on, and staging copies it.
-    layer = quality.clean_layer(raw)
-    tables = list(layer)
-    clean = dict(zip(tables, run_together([lambda t=t: materialize(layer[t], "clean-" + t) for t in tables])))
-    audit_before_load(spark, raw, wh, clean)
-
-    run_together([lambda t=t: wh.write("stg_" + t, clean[t]) for t in tables]
-                 + [lambda: wh.write("dim_date", loading.load_dim_date(spark))])
-    wh.write("dim_regions", loading.load_dim_regions(wh.read("stg_regions")))
-    wh.write("dim_stores", loading.load_dim_stores(wh.read("stg_stores"), wh.read("dim_regions")))
-    wh.write_fact(loading.load_fact_sales(wh.read("stg_sales"), wh.read("dim_stores"), wh.read("dim_date")))
-    refresh_marts(wh)
+    with wh.together():
+        layer = quality.clean_layer(raw)
+        run_together([lambda t=t: wh.write("stg_" + t, layer[t]) for t in layer]
+                     + [lambda: wh.write("dim_date", loading.load_dim_date(spark))])
+        audit_before_load(spark, delivered or raw, wh, {t: wh.read("stg_" + t) for t in layer})
+        wh.write("dim_regions", loading.load_dim_regions(wh.read("stg_regions")))
+        wh.write("dim_stores", loading.load_dim_stores(wh.read("stg_stores"), wh.read("dim_regions")))
+        wh.write_fact(loading.load_fact_sales(wh.read("stg_sales"), wh.read("dim_stores"), wh.read("dim_date")))
+        refresh_marts(wh)
     return wh
 
 
-def restart_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> Warehouse:
+def restart_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
+                      delivered: dict[str, DataFrame] | None = None) -> Warehouse:
     """Rerun the build over whatever an earlier run left in `root`.
 
-    Partial, complete or missing tables of an earlier run are all replaced, because
-    every table is rewritten in full from the raw inputs; the result equals one
+    Every table is replaced in full from the raw inputs; the result equals one
     uninterrupted build, and running it again changes nothing.
     """
-    return build_warehouse(spark, raw, root)
+    return build_warehouse(spark, raw, root, delivered)
 
 
 # Second batch -------------------------------------------------------------------
@@ -150,24 +143,18 @@ def validate_batch(raw_batch: dict[str, DataFrame]) -> None:
         raise DuplicateKeyError(f"batch rejected: cleaned keys repeat with different values ({detail})")
 
 
-PENDING = "pending_region_months"  # region-months whose mart rows may be older than the fact
-
-
 def upsert_regions(wh: Warehouse, raw_regions: DataFrame) -> DataFrame:
     """Apply a regions batch: known names get the batch's population and income and keep
-    their id, new names get the next ids. Returns the merged dimension (materialised)."""
+    their id, new names get the next ids. Returns the merged dimension."""
     batch = cleaning.normalise_regions(raw_regions)
-    existing = wh.read("dim_regions")
-    merged = materialize(loading.load_dim_regions(batch, existing), "dim-regions")
-    wh.write("dim_regions", merged)
+    wh.write("dim_regions", loading.load_dim_regions(batch, wh.read("dim_regions")))
     return wh.read("dim_regions")
 
 
 def upsert_stores(wh: Warehouse, raw_stores: DataFrame) -> DataFrame:
     """Apply a stores batch resolved against the current region dimension."""
     batch = cleaning.normalise_stores(raw_stores)
-    merged = materialize(loading.load_dim_stores(batch, wh.read("dim_regions"), wh.read("dim_stores")), "dim-stores")
-    wh.write("dim_stores", merged)
+    wh.write("dim_stores", loading.load_dim_stores(batch, wh.read("dim_regions"), wh.read("dim_stores")))
     return wh.read("dim_stores")
 
 
@@ -178,30 +165,16 @@ def resolved_sales_batch(wh: Warehouse, raw_sales: DataFrame) -> DataFrame:
     return loading.resolve_sales(batch, wh.read("dim_stores"), wh.read("dim_date"))
 
 
-def upsert_fact(wh: Warehouse, batch: DataFrame) -> list:
-    """Merge resolved batch rows into the stored fact, rewriting only touched months.
-
-    Returns the list of months rewritten. The months of the batch are a short list
-    (one entry per calendar month), so they drive partition pruning as literals.
-    """
-    batch = keep(batch)
-    months = [r[0] for r in batch.select(F.trunc("date_id", "month")).distinct().collect()]
-    if not months:
-        return []
-    fact = wh.read("fact_sales").filter(F.col(FACT_PARTITION).isin(months))
-    merged = materialize(loading.upsert(fact.select("store_id", "date_id", "revenue", "transactions"), batch,
-                                        ["store_id", "date_id"]), "fact-months")
-    wh.overwrite_fact_months(merged)
-    return months
-
-
 def incremental_load(spark: SparkSession, raw_batch: dict[str, DataFrame], wh: Warehouse) -> Warehouse:
     """Apply a second delivery (regions, then stores, then sales) and bring the marts
     up to date: the all-history region-month mart by rewriting only the region-months
     the delivery affected, the three trailing-window marts by recomputing them at the
-    new anchor (they read only the months of their windows)."""
-    apply_second_batch(spark, raw_batch, wh)
-    refresh_window_marts(wh)
+    new anchor (they read only the months of their windows).
+
+    All of it takes effect at the end; a load that stopped is simply run again."""
+    with wh.together():
+        apply_second_batch(spark, raw_batch, wh)
+        refresh_window_marts(wh)
     return wh
 
 
@@ -222,7 +195,7 @@ def refresh_sales_region_month(wh: Warehouse) -> DataFrame:
     """Replace the stored region-month mart with a fresh computation on the stored fact."""
     fact = wh.read("fact_sales")
     mart = marts.sales_region_month(star.sales_star(fact, wh.read("dim_stores"), wh.read("dim_regions")))
-    wh.write_region_month(mart)
+    wh.write("sales_region_month", mart)
     return wh.read("sales_region_month")
 
 
@@ -235,7 +208,7 @@ def changed_fact_rows(fact: DataFrame, batch: DataFrame, months: list | None = N
     old = fact.select("store_id", "date_id", F.col("revenue").alias("_r"), F.col("transactions").alias("_t"))
     joined = batch.join(old, ["store_id", "date_id"], "left")
     changed = (F.col("_r").isNull() | (F.col("_r") != F.col("revenue")) | (F.col("_t") != F.col("transactions")))
-    return joined.filter(changed).select("store_id", "date_id")
+    return joined.filter(changed).select(*batch.columns)
 
 
 def affected_region_months(changed: DataFrame, fact_after: DataFrame, stores_before: DataFrame,
@@ -265,29 +238,18 @@ def apply_second_batch(spark: SparkSession, raw_batch: dict[str, DataFrame], wh:
     ensure_checkpoint_dir(spark)
     validate_batch(raw_batch)
     fact, stores_before = wh.read("fact_sales"), wh.read("dim_stores")
-    regions = materialize(loading.load_dim_regions(cleaning.normalise_regions(raw_batch["regions"]),
-                                                   wh.read("dim_regions")), "dim-regions")
-    stores = materialize(loading.load_dim_stores(cleaning.normalise_stores(raw_batch["stores"]), regions,
-                                                 stores_before), "dim-stores")
-    sales = cleaning.unique_on_key(cleaning.normalise_sales(raw_batch["sales"]), ["store_id", "date"], "sales")
-    batch = keep(loading.resolve_sales(sales, stores, wh.read("dim_date")))
-    months = [r[0] for r in batch.select(F.trunc("date_id", "month")).distinct().collect()]
-    changed = changed_fact_rows(fact, batch, months)
-    sold = fact.select("store_id", "date_id").unionByName(batch.select("store_id", "date_id"))
-    affected = affected_region_months(changed, sold, stores_before, stores, regions)
-    if wh.exists(PENDING):
-        affected = affected.unionByName(wh.read(PENDING)).distinct()
-    affected = materialize(affected, "affected")
-
-    # A load that stops from here on finds its region-months again when it is rerun, even
-    # though the fact then shows no changes.
-    wh.write(PENDING, affected)
-    run_together([lambda: wh.write("dim_regions", regions), lambda: wh.write("dim_stores", stores)])
-    upsert_fact(wh, batch)
-    mart = rewrite_region_months(wh, affected)
-    wh.write(PENDING, affected.limit(0))
-    batch.unpersist()
-    return mart
+    with wh.together():
+        upsert_regions(wh, raw_batch["regions"])
+        stores = upsert_stores(wh, raw_batch["stores"])
+        batch = keep(resolved_sales_batch(wh, raw_batch["sales"]))
+        months = [r[0] for r in batch.select(F.trunc("date_id", "month")).distinct().collect()]
+        changed = materialize(changed_fact_rows(fact, batch, months), "changed-rows")
+        batch.unpersist()
+        sold = fact.select("store_id", "date_id").unionByName(changed.select("store_id", "date_id"))
+        affected = materialize(affected_region_months(changed, sold, stores_before, stores, wh.read("dim_regions")), "affected")
+        if not changed.isEmpty():
+            wh.upsert_fact(changed)
+        return rewrite_region_months(wh, affected)
 
 
 def incremental_region_month_refresh(spark: SparkSession, raw_batch: dict[str, DataFrame],
@@ -295,25 +257,22 @@ def incremental_region_month_refresh(spark: SparkSession, raw_batch: dict[str, D
     """Apply the second delivery and bring the stored region-month mart up to date by
     recomputing only the region-months the delivery affected.
 
-    The mart is partitioned by year and month; affected months are rewritten with
-    their unaffected regions carried over as stored.
+    The mart holds one row for each region and month, so all others are carried over.
     """
     return apply_second_batch(spark, raw_batch, wh)
 
 
 def rewrite_region_months(wh: Warehouse, affected: DataFrame) -> DataFrame:
     """Recompute the mart rows of `affected` (region, year, month) keys from the stored
-    fact and rewrite their month partitions; returns the stored mart."""
+    fact, of which only their months are read; returns the stored mart."""
+    affected = affected.select("region", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
     months = sorted((r["year"], r["month"]) for r in affected.select("year", "month").distinct().collect())
     if months:
-        month_starts = [dt.date(y, m, 1) for y, m in months]
-        fact = wh.read("fact_sales").filter(F.col(FACT_PARTITION).isin(*month_starts))
+        fact = wh.read("fact_sales").filter(F.col(FACT_PARTITION).isin(*[dt.date(y, m, 1) for y, m in months]))
         fresh = marts.sales_region_month(star.sales_star(fact, wh.read("dim_stores"), wh.read("dim_regions")))
-        recomputed = fresh.join(affected, ["region", "year", "month"], "left_semi")
-        in_months = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
-        stored = wh.read("sales_region_month").filter(in_months)
-        kept = stored.join(affected, ["region", "year", "month"], "left_anti")
-        wh.overwrite_region_months(materialize(kept.unionByName(recomputed), "region-months"))
+        keys = ["region", "year", "month"]
+        kept = wh.read("sales_region_month").join(affected, keys, "left_anti")
+        wh.write("sales_region_month", kept.unionByName(fresh.join(affected, keys, "left_semi")))
     return wh.read("sales_region_month")
 
 

@@ -17,7 +17,8 @@ def read_input(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     """Read one raw input with its declared schema, keeping every record as it is.
 
     Columns are matched by name and extra columns are ignored. Nothing is filtered,
-    deduplicated, trimmed or rounded. In headed CSV an empty field, or one that does
+    deduplicated or trimmed. Values that don't fit their declared type become null, and
+    further decimal places are rounded. In headed CSV an empty field, or one that does
     not parse as its declared type, becomes null and the record is kept.
     """
     schema = INPUT_SCHEMAS[table]
@@ -26,7 +27,7 @@ def read_input(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
         missing = [f.name for f in schema.fields if f.name not in df.columns]
         if missing:
             raise ValueError(f"{path} lacks columns {missing}")
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     if fmt == "csv":
         # Read every field as text first, so that the header decides which column is
         # which and a bad value becomes null rather than failing the record.

@@ -1,26 +1,33 @@
-"""The stored warehouse: where each layer's tables live and how they are written.
-
-Tables are Parquet folders under one root, one folder per layer:
-`<root>/stg`, `<root>/dim`, `<root>/fact`, `<root>/marts` and `<root>/reports`.
-The fact is partitioned by `month_start` (the first day of the sale's month) and
-the region-month mart by `year` and `month`, so trailing windows prune whole
-months and incremental loads rewrite only the months they touch, through Spark's
-dynamic partition overwrite.
-
-A write replaces the table (or, for partition writes, the partitions present in
-the new data). Replacing is not atomic: a job stopped during a write leaves that
-table incomplete until the job is run again, which the build jobs are designed
-for (every run rewrites every table it owns).
+"""The stored warehouse: where each layer's tables live and how they are replaced.
+
+Every write makes a new folder of Parquet files below `<root>/<layer>/<table>`, and a small list,
+`<root>/versions/<number>.json`, names the folders that make up the warehouse. The list is renamed
+into place last, so readers see a change whole or not at all, and a job that stops leaves the
+warehouse as it was. Several tables can change together (`Warehouse.together`). Folders that no
+list names any more are left for whoever looks after the storage.
+
+The fact is partitioned by `month_start` (the first day of the sale's month), so trailing windows
+prune whole months. Small batches of changed rows are stored as they are, beside the months; a
+reader puts them in the place of the rows with their keys. Once they outgrow MOST_DELTA_BYTES, up
+to which they are small enough to broadcast, the months that they touch are rewritten.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from storelens.functions.columns import month_start
+from storelens.operators.loading import latest_per_key
 from storelens.schemas import (
     DIM_DATE_SCHEMA,
     DIM_REGIONS_SCHEMA,
@@ -31,9 +38,12 @@ from storelens.schemas import (
     SALES_SCHEMA,
     STORES_SCHEMA,
 )
+from storelens.session import new_run_id
 
 FACT_PARTITION = "month_start"
-MART_PARTITIONS = ["year", "month"]
+FACT_KEYS = ["store_id", "date_id"]
+MOST_DELTA_BYTES = 32 << 20  # of changed fact rows beside the months
+MOST_DELTAS = 16  # folders of them; more become one
 
 # Layer of every table the warehouse owns.
 LAYERS = {
@@ -60,49 +70,101 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """Paths, reads and writes of the warehouse tables under `root`."""
+    """Reads and writes of the warehouse tables under `root`, by one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, most_delta_bytes: int = MOST_DELTA_BYTES):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.most_delta_bytes = most_delta_bytes
+        self._pending: dict | None = None
+        self._lock = Lock()
+
+    # Versions ----------------------------------------------------------------------
+
+    def _files(self, path: str):
+        """The file system of a path below the root, and the path as it takes it."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{path}")
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def _latest(self) -> tuple[int, dict]:
+        """Number and contents of the newest list of folders."""
+        files, folder = self._files("versions")
+        if not files.exists(folder):
+            return 0, {}
+        numbers = [int(s.getPath().getName()[:-5]) for s in files.listStatus(folder) if s.getPath().getName().endswith(".json")]
+        if not numbers:
+            return 0, {}
+        stream = files.open(self._files(f"versions/{max(numbers):08d}.json")[1])
+        try:
+            return max(numbers), json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, changes: dict) -> None:
+        number, tables = self._latest()
+        files, draft = self._files(f"versions/{new_run_id()}.draft")
+        out = files.create(draft)
+        out.write(json.dumps(tables | changes, indent=1).encode())
+        out.close()
+        if not files.rename(draft, self._files(f"versions/{number + 1:08d}.json")[1]):
+            raise RuntimeError(f"another writer has changed the warehouse {self.root}")
+
+    def _switch(self, changes: dict, at_once: bool = False) -> None:
+        with self._lock:
+            if self._pending is None or at_once:
+                self._publish(changes)
+            else:
+                self._pending |= changes
+
+    def _table(self, name: str) -> dict | None:
+        if self._pending and name in self._pending:
+            return self._pending[name]
+        return self._latest()[1].get(name)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """All writes inside take effect at its end, or none if it is left by an error.
+
+        Reads inside see what was written before them."""
+        if self._pending is not None:
+            yield
+            return
+        self._pending = {}
+        try:
+            yield
+            changes, self._pending = self._pending, None
+            if changes:
+                self._publish(changes)
+        finally:
+            self._pending = None
+
+    # Tables -------------------------------------------------------------------------
 
-    def path(self, name: str) -> str:
-        layer = LAYERS.get(name, "reports")
-        return f"{self.root}/{layer}/{name}"
+    def _store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write rows to a new folder of the table and return it, relative to the root."""
+        folder = f"{LAYERS.get(name, 'reports')}/{name}/{new_run_id()}"
+        df.write.partitionBy(*partition_by or []).parquet(f"{self.root}/{folder}")
+        return folder
 
     def exists(self, name: str) -> bool:
-        try:
-            self.read(name).schema
-            return True
-        except AnalysisException:
-            return False
+        return self._table(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """Scan a table. The fact keeps its month partition column for pruning."""
+        table = self._table(name)
+        if table is None:
+            raise ValueError(f"the warehouse {self.root} has no table {name}")
         if name == "fact_sales":
-            return self.spark.read.schema(FACT_STORED_SCHEMA).parquet(self.path(name))
-        if name == "sales_region_month":
-            # An emptied partitioned table has no file to take a schema from.
-            df = self.spark.read.schema(SALES_REGION_MONTH_SCHEMA).parquet(self.path(name))
-            return df.select(*SALES_REGION_MONTH_SCHEMA.fieldNames())
-        return self.spark.read.parquet(self.path(name))
-
-    def read_fact(self) -> DataFrame:
-        """The fact with its declared columns only."""
-        return self.read("fact_sales").select(*FACT_SALES_SCHEMA.fieldNames())
-
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace a table with the rows of `df` (a full refresh), whatever overwrite mode
-        the session has."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+            return self._read_fact(table)
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(f"{self.root}/{table['folder']}")
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Replace only the partitions present in `df`; other partitions stay as stored."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+    def write(self, name: str, df: DataFrame, at_once: bool = False) -> None:
+        """Replace a table with the rows of `df`; `at_once` also where others wait for each other."""
+        if name == "fact_sales":
+            self.write_fact(df)
+        else:
+            self._switch({name: {"folder": self._store(name, df)}}, at_once)
 
     # The fact --------------------------------------------------------------------
 
@@ -114,14 +176,70 @@ class Warehouse:
         with_month = fact.select(*FACT_SALES_SCHEMA.fieldNames()).withColumn(FACT_PARTITION, month_start("date_id"))
         return with_month.repartitionByRange("date_id", "store_id").sortWithinPartitions("date_id", "store_id")
 
-    def write_fact(self, fact: DataFrame) -> None:
-        self.write("fact_sales", self.fact_layout(fact), [FACT_PARTITION])
+    def _months(self, fact: DataFrame) -> dict[str, str]:
+        """Store fact rows by month; returns each month's folder."""
+        folder = self._store("fact_sales", self.fact_layout(fact), [FACT_PARTITION])
+        files, path = self._files(folder)
+        names = [s.getPath().getName() for s in files.listStatus(path)]
+        return {n.removeprefix(f"{FACT_PARTITION}="): folder for n in names if n.startswith(FACT_PARTITION)}
+
+    def _read_months(self, months: dict[str, str]) -> DataFrame:
+        folders = defaultdict(list)
+        for month, folder in months.items():
+            folders[folder].append(dt.date.fromisoformat(month))
+        if not folders:
+            return self.spark.createDataFrame([], FACT_STORED_SCHEMA)
+        scan = lambda folder: self.spark.read.schema(FACT_STORED_SCHEMA).parquet(f"{self.root}/{folder}")
+        parts = [scan(f).where(F.col(FACT_PARTITION).isin(chosen)) if len(folders) > 1 or len(months) == 1 else scan(f)
+                 for f, chosen in folders.items()]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _read_deltas(self, folders: list[str]) -> DataFrame:
+        """The latest stored change of each key."""
+        rows = [self.spark.read.schema(FACT_SALES_SCHEMA).parquet(f"{self.root}/{f}").withColumn("_nth", F.lit(i))
+                for i, f in enumerate(folders)]
+        changes = rows[0].drop("_nth") if len(rows) == 1 else latest_per_key(reduce(DataFrame.unionByName, rows), FACT_KEYS, ["_nth"])
+        return changes.withColumn(FACT_PARTITION, month_start("date_id"))
+
+    def _read_fact(self, table: dict) -> DataFrame:
+        fact = self._read_months(table["months"])
+        if not table["deltas"]:
+            return fact
+        changes = self._read_deltas(table["deltas"])
+        replaced = F.broadcast(changes.select(*FACT_KEYS))  # most_delta_bytes at most
+        return fact.join(replaced, FACT_KEYS, "left_anti").unionByName(changes)
 
-    def overwrite_fact_months(self, fact_rows: DataFrame) -> None:
-        self.overwrite_partitions("fact_sales", self.fact_layout(fact_rows), [FACT_PARTITION])
+    def read_fact(self) -> DataFrame:
+        """The fact with its declared columns only."""
+        return self.read("fact_sales").select(*FACT_SALES_SCHEMA.fieldNames())
 
-    def write_region_month(self, mart: DataFrame) -> None:
-        self.write("sales_region_month", mart, MART_PARTITIONS)
+    def latest_month(self) -> DataFrame:
+        """Fact rows among which the latest day is: those of the last stored month, and all small changes."""
+        table = self._table("fact_sales")
+        last = max(table["months"], default=None)
+        fact = self._read_months({last: table["months"][last]} if last else {})
+        return fact.unionByName(self._read_deltas(table["deltas"])) if table["deltas"] else fact
 
-    def overwrite_region_months(self, mart_rows: DataFrame) -> None:
-        self.overwrite_partitions("sales_region_month", mart_rows, MART_PARTITIONS)
+    def write_fact(self, fact: DataFrame) -> None:
+        """Replace the fact."""
+        self._switch({"fact_sales": {"months": self._months(fact), "deltas": []}})
+
+    def upsert_fact(self, batch: DataFrame) -> None:
+        """Put the batch's rows in the place of those with their keys, and add the others.
+
+        Writes as much as the batch holds, and the touched months only once stored changes have
+        outgrown their bound. Keys are unique in the batch."""
+        table = self._table("fact_sales")
+        rows = batch.select(*FACT_SALES_SCHEMA.fieldNames()).repartitionByRange("date_id", "store_id")
+        deltas = [*table["deltas"], self._store("fact_sales", rows.sortWithinPartitions("date_id", "store_id"))]
+        sizes = [files.getContentSummary(path).getLength() for files, path in map(self._files, deltas)]
+        months = table["months"]
+        if sum(sizes) > self.most_delta_bytes:
+            changes = self._read_deltas(deltas)
+            touched = [r[0] for r in changes.select(FACT_PARTITION).distinct().collect()]  # the calendar's months at most
+            stored = self._read_months({m: f for m, f in months.items() if dt.date.fromisoformat(m) in touched})
+            merged = stored.join(changes.select(*FACT_KEYS), FACT_KEYS, "left_anti").unionByName(changes)
+            months, deltas = months | self._months(merged), []
+        elif len(deltas) > MOST_DELTAS:
+            deltas = [self._store("fact_sales", self._read_deltas(deltas).select(*FACT_SALES_SCHEMA.fieldNames()))]
+        self._switch({"fact_sales": {"months": months, "deltas": deltas}})

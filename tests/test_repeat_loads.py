@@ -32,7 +32,7 @@ def test_replacing_a_partitioned_table_leaves_no_old_partition(spark, mode):
         wh.write_fact(spark.createDataFrame(rows, FACT_SALES_SCHEMA))
         wh.write_fact(spark.createDataFrame(rows[:1], FACT_SALES_SCHEMA))
         assert wh.read_fact().count() == 1
-        wh.write_region_month(spark.createDataFrame([], SALES_REGION_MONTH_SCHEMA))
+        wh.write("sales_region_month", spark.createDataFrame([], SALES_REGION_MONTH_SCHEMA))
         assert wh.read("sales_region_month").schema.fieldNames() == SALES_REGION_MONTH_SCHEMA.fieldNames()
         assert wh.read("sales_region_month").count() == 0
     finally:

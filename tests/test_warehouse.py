@@ -27,8 +27,7 @@ def test_restart_after_partial_run_equals_one_build(spark, sample_dir):
     # fragment and another missing entirely (made-up damage for the test).
     wh.write("dim_stores", wh.read("dim_stores").limit(3))
     wh.write("sales_region_last90", wh.read("sales_region_last90").limit(0))
-    wh.write("fact_sales", wh.read("fact_sales").filter("month_start = date'2025-12-01'").checkpoint(),
-             ["month_start"])
+    wh.write("fact_sales", wh.read("fact_sales").filter("month_start = date'2025-12-01'"))
     restarted = build.restart_warehouse(spark, raw, root)
     assert snapshot(restarted) == expected
     again = build.restart_warehouse(spark, raw, root)
