@@ -10,15 +10,17 @@ the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import cleaning, loading, marts, quality, reporting, star
-from storelens.operators.stats import anova, mixed, nested, outliers, pca, regression
+from storelens.functions.columns import average_check
+from storelens.operators import cleaning, loading, marts, quality, reporting, star, store_history
+from storelens.operators.stats import anova, mixed, nested, outliers, pca, regression, resampling
 from storelens.plans import analyses, build
-from storelens.session import ensure_checkpoint_dir, keep, scratch_folder
+from storelens.session import ensure_checkpoint_dir, keep, release_kept, scratch_folder
 from storelens.sources.warehouse import Warehouse
 from storelens.operators.loading import first_load
 from storelens.sources.inputs import read_batch, read_untyped
@@ -36,7 +38,8 @@ class FirstBatch:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "FirstBatch":
         """Read the first delivery; the two dimensions are cached, since every
-        later step joins them."""
+        later step joins them, until the next job starts."""
+        release_kept()
         ensure_checkpoint_dir(spark)
         raw = read_batch(spark, data_dir, "first")
         dim_regions = keep(loading.load_dim_regions(cleaning.normalise_regions(raw["regions"])))
@@ -64,6 +67,11 @@ class FirstBatch:
     def star(self, fact: DataFrame | None = None) -> DataFrame:
         return star.sales_star(self.fact if fact is None else fact, self.dim_stores, self.dim_regions)
 
+    def yearly_periods(self) -> tuple[tuple[dt.date, dt.date], tuple[dt.date, dt.date]]:
+        """First and last day of the trailing 90-day window, and the same days a year earlier."""
+        now = self.anchor.window_90_start, self.anchor.anchor
+        return now, (star.add_months(now[0], -12), star.add_months(now[1], -12))
+
     def window_90(self) -> DataFrame:
         return star.trailing_window(self.fact, self.anchor.window_90_start)
 
@@ -499,6 +507,7 @@ def upsert_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored warehouse -----------------------------------------------------------------------
 
 def _built(spark: SparkSession, data_dir: str) -> Warehouse:
+    release_kept()
     root = scratch_folder(spark, "warehouse")
     return build.build_warehouse(spark, read_batch(spark, data_dir), root, read_untyped(spark, data_dir))
 
@@ -584,9 +593,37 @@ def region_revenue_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of the last 90 days over a year earlier, from stores trading in both periods."""
     wh = FirstBatch.read(spark, data_dir)
-    now = wh.anchor.window_90_start, wh.anchor.anchor
-    before = star.add_months(now[0], -12), star.add_months(now[1], -12)
-    return reporting.like_for_like_growth(wh.fact, wh.store_regions(), now, before)
+    return reporting.like_for_like_growth(wh.fact, wh.store_regions(), *wh.yearly_periods())
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each region's revenue over a year earlier, split into stores, traffic and check."""
+    wh = FirstBatch.read(spark, data_dir)
+    return store_history.revenue_change_drivers(wh.star(), *wh.yearly_periods())
+
+
+def region_difference_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's average check and its rank move when stores are resampled."""
+    days = FirstBatch.read(spark, data_dir).star_90()
+    return resampling.difference_stability(days.select("region", "store_id", average_check().alias("aov")))
+
+
+def store_decline_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of the last year from which each store fell behind the others of its region."""
+    return store_history.store_declines(FirstBatch.read(spark, data_dir).star_year())
+
+
+def new_store_time_to_norm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of new stores that have reached established stores' revenue, by income group and age."""
+    wh = FirstBatch.read(spark, data_dir)
+    first_day = wh.tables["fact_rows"].agg(F.min("date_id")).first()[0]
+    return store_history.time_to_norm(wh.star(), first_day)
+
+
+def sales_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days for which a store's sales are missing, and how many of them were rejected."""
+    wh = FirstBatch.read(spark, data_dir)
+    return store_history.delivery_gaps(wh.fact, wh.raw["sales"])
 
 
 def month_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:

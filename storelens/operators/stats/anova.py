@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(distributions)
 
 # Largest number of groups whose moment table is broadcast to build the pairs.
 MAX_BROADCAST_GROUPS = 100_000
+PAIRS_A_TASK = 50_000  # whose tail probabilities one task evaluates, about
 
 
 def group_moments(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -88,6 +89,8 @@ def tukey_hsd(df: DataFrame, value: str = "aov", group: str = "region", alpha: f
 
     a = moments.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("m1"))
     b = moments.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("m2"))
+    if blocks := k * (k - 1) // 2 // PAIRS_A_TASK:
+        a = a.repartition(blocks + 1, "group1")  # the moments of many groups lie in few partitions
     # The moment table has exactly k rows (counted above): broadcast it while that is
     # small, otherwise let Spark plan an ordinary join.
     right = F.broadcast(b) if k <= MAX_BROADCAST_GROUPS else b

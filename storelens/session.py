@@ -92,11 +92,21 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+_kept: list[DataFrame] = []
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Keep a small intermediate that several actions reuse (memory, then disk).
 
     Lost blocks are recomputed from the lineage, so this is safe on executor loss."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    _kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+    return df
+
+
+def release_kept() -> None:
+    """Free the intermediates of earlier jobs; a result that still needs one computes it again."""
+    while _kept:
+        _kept.pop().unpersist()
 
 
 class Scratch:

@@ -189,10 +189,9 @@ class Warehouse:
             folders[folder].append(dt.date.fromisoformat(month))
         if not folders:
             return self.spark.createDataFrame([], FACT_STORED_SCHEMA)
-        scan = lambda folder: self.spark.read.schema(FACT_STORED_SCHEMA).parquet(f"{self.root}/{folder}")
-        parts = [scan(f).where(F.col(FACT_PARTITION).isin(chosen)) if len(folders) > 1 or len(months) == 1 else scan(f)
-                 for f, chosen in folders.items()]
-        return reduce(DataFrame.unionByName, parts)
+        reader = self.spark.read.schema(FACT_STORED_SCHEMA)
+        return reduce(DataFrame.unionByName, [reader.parquet(f"{self.root}/{f}").where(F.col(FACT_PARTITION).isin(chosen))
+                                              for f, chosen in folders.items()])
 
     def _read_deltas(self, folders: list[str]) -> DataFrame:
         """The latest stored change of each key."""

@@ -10,6 +10,7 @@ from storelens.session import RECOMMENDED_CONF, ensure_checkpoint_dir
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("storelens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
