@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.text import text_of
+from storelens.llm.text import text_of, with_row_keys
 from storelens.session import Scratch
 
 REACH = 3  # words on either side that a chunk's end has to exceed
@@ -112,7 +112,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """One row for each document with passages that are copies: id, passages.
 
     `passages` are (start, end) in characters, in order: runs of at least MIN_WORDS words or
-    MIN_CHARACTERS characters whose chunks occur in a document with a smaller id, or earlier in this one."""
+    MIN_CHARACTERS characters whose chunks occur in a document with a smaller id, or earlier in this one.
+    Ids are unique; null ids have no passages."""
     scratch = Scratch(docs.sparkSession, "chunk-dedup")
     text = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = "id long, nth int, start int, end int, words int, digest long, again boolean"
@@ -135,13 +136,15 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All documents and columns, with repeated passages cut out of the text.
 
-    A document that consists of copies keeps its row and whatever isn't a copy. Rows that repeat
-    an id are one document; null ids and null texts stay as they are."""
-    passages = repeated_passages(docs, id_column, text_column)
-    passages = passages.select(F.col(id_column).alias("_changed"), F.col("passages").alias("_passages"))
+    A document that consists of copies keeps its row and whatever isn't a copy. Rows that share an
+    id but not the text are different documents, those that repeat both are one. Rows without an id
+    stay as they are, and so do null texts."""
+    keyed, texts = with_row_keys(docs, Scratch(docs.sparkSession, "cut-passages"), id_column, text_column)
+    passages = repeated_passages(texts, "_key")
+    passages = passages.select(F.col("_key").alias("_changed"), F.col("passages").alias("_passages"))
     kept_from = F.concat(F.array(F.lit(0)), F.col("_passages.end"))
     kept_to = F.concat(F.col("_passages.start"), F.array(F.length(text_of(text_column))))
     parts = F.zip_with(kept_from, kept_to, lambda a, b: F.substring(F.col(text_column), a + 1, b - a))
     text = F.when(F.col("_passages").isNull(), F.col(text_column)).otherwise(F.array_join(parts, ""))
-    changed = docs.join(passages, F.col(id_column) == F.col("_changed"), "left")
+    changed = keyed.join(passages, F.col("_key") == F.col("_changed"), "left")
     return changed.withColumn(text_column, text).select(*(F.col(f"`{c}`") for c in docs.columns))

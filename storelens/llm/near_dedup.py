@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
+from storelens.llm.text import with_row_keys
 from storelens.llm.word_codes import WordCodes
 from storelens.session import Scratch
 
@@ -36,6 +37,7 @@ WORDS = 5  # in a shingle
 SAMPLES, ROWS = 1024, 6  # values of a document, and of a band
 MISSED = 3e-7  # probability that no band holds a pair at the threshold
 SKETCH_BITS = 2048
+CACHED_WORDS = 500_000  # whose digests a worker keeps
 DEVIATIONS = 5.25  # from the expected number of different bits to the limit
 
 _random = np.random.default_rng(7)
@@ -43,7 +45,7 @@ _FACTORS = _random.integers(1 << 31, size=SAMPLES, dtype=np.uint32) * np.uint32(
 _SALTS = _random.integers(1 << 63, size=SAMPLES, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-_digests = WordCodes(lambda words: [xxhash.xxh3_64_digest(w) for w in words])
+_digests = WordCodes(lambda words: [xxhash.xxh3_64_digest(w) for w in words], CACHED_WORDS)
 
 
 def bands_for(percent: int) -> int:
@@ -154,8 +156,8 @@ def near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", te
 
     Two documents are linked if their sets of shingles have at least `percent` % of their union in
     common. A component's smallest id is its component_id, and that document is kept. Documents
-    without words have no shingles and no links; null ids have no links either. Ids are unique;
-    rows that repeat an id and its text are kept or dropped together."""
+    without words have no shingles and no links; null ids have no links either. Ids are unique,
+    except that rows may repeat an id with its text; these are kept or dropped together."""
     scratch, n_bands = Scratch(docs.sparkSession, "near-dedup"), bands_for(percent)
     text = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = "id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
@@ -211,6 +213,10 @@ def near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", te
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that `near_duplicates` keeps, with all their columns."""
-    dropped = near_duplicates(docs, percent, id_column, text_column).where("not kept").select(F.col(id_column).alias("_dropped"))
-    return docs.join(dropped, F.col(id_column) == F.col("_dropped"), "left_anti")
+    """One document of each component of `near_duplicates`, with all columns.
+
+    Rows are told apart by id and text together: other texts may share a dropped one's id. Rows
+    that repeat both are kept or dropped together, and rows without an id are kept."""
+    keyed, texts = with_row_keys(docs, Scratch(docs.sparkSession, "near-copies"), id_column, text_column)
+    dropped = near_duplicates(texts, percent, "_key").where("not kept").select(F.col("_key").alias("_dropped"))
+    return keyed.join(dropped, F.col("_key") == F.col("_dropped"), "left_anti").drop("_key")

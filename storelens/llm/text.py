@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.session import Scratch
+
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -35,3 +37,18 @@ def let(value: Column, body) -> Column:
 def training_fold(id_column: str, folds: int = 5) -> Column:
     """Fold of a document by the CRC-32 of its id as text; fold 0 is held out of training."""
     return F.pmod(F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def with_row_keys(docs: DataFrame, scratch: Scratch, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """The documents with a column `_key` that tells them apart, and each key's text once (_key, text).
+
+    The key is the id. Rows that share an id have a hash of id and text instead, above all usual
+    ids, so only rows that are equal in both have the same key; rows without an id have none."""
+    repeated = docs.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("_again")).count().where("count > 1")
+    repeated = scratch.store(repeated.select("_again"), "repeated-ids")  # its size decides how it is joined
+    again = F.col("_again").isNotNull()
+    key = F.when(again, F.xxhash64(id_column, text_column).bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)).otherwise(F.col(id_column).cast("long"))
+    keyed = docs.join(repeated, F.col(id_column) == F.col("_again"), "left").withColumn("_key", key)
+    texts = keyed.select("_key", F.col(text_column).cast("string").alias("text"), "_again")
+    once = texts.where(~again).union(texts.where(again).dropDuplicates(["_key"])).drop("_again")
+    return keyed.drop("_again"), once
