@@ -106,7 +106,9 @@ def keep(df: DataFrame) -> DataFrame:
 def release_kept() -> None:
     """Free the intermediates of earlier jobs; a result that still needs one computes it again."""
     while _kept:
-        _kept.pop().unpersist()
+        df = _kept.pop()
+        if df.sparkSession.sparkContext._jsc is not None:  # its session hasn't been stopped
+            df.unpersist()
 
 
 class Scratch:
