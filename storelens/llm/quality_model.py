@@ -37,6 +37,7 @@ TRAINING_ROWS = 12_000  # labelled documents to fit on, about
 MOST_WORDS, LEAST_DOCUMENTS = 8_000, 10  # of the vocabulary; of the sample that hold each of its words
 INDEXES = 4096  # index vectors that words are dealt by hash
 CACHED_WORDS = 400_000
+TOGETHER = 500_000  # words whose neighbours are summed at once, about
 
 _RUNS = re.compile(r"(.)\1+", re.DOTALL)
 CODE = np.dtype([("form", "<u2"), ("word", "<u2"), ("index", "<u2")])  # word: number in the vocabulary from 1, else 0
@@ -105,16 +106,25 @@ def _neighbours(words: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
     return sums.reshape(size, DIMENSIONS).astype(np.int64)
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes of the words of many texts with gaps between them, and whether each place is a word."""
+    parts, size = [], 0
+    gap = np.zeros(REACH, CODE), np.zeros(REACH, bool)
+    for batch in batches:
+        for codes in _texts(batch, vocabulary):
+            parts += (codes, np.ones(len(codes), bool)), gap
+            size += len(codes)
+            if size >= TOGETHER:
+                yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+                parts, size = [], 0
+    if parts:
+        yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
 def _contexts(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterator[pa.RecordBatch]:
     """The partition's sum of neighbours' index vectors for each form, then for each word."""
     together, sums = np.zeros(FORMS * FORMS, np.int64), np.zeros((len(vocabulary) + 1, DIMENSIONS), np.int64)
-    for batch in batches:
-        gap = np.zeros(REACH, CODE)
-        texts = [part for codes in _texts(batch, vocabulary) for part in (codes, gap)]
-        if not texts:
-            continue
-        codes = np.concatenate(texts)
-        inside = np.concatenate([np.full(len(part), part is not gap) for part in texts])
+    for codes, inside in _stretches(batches, vocabulary):
         forms, index = (np.where(inside, codes[name].astype(np.int64), -1) for name in ("form", "index"))
         for k in range(1, REACH + 1):
             a, b = forms[:-k], forms[k:]
