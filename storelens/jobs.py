@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import average_check
-from storelens.operators import cleaning, loading, marts, quality, reporting, star, store_history
+from storelens.operators import alerts, cleaning, forecast, loading, marts, quality, reporting, segments, star, store_history
 from storelens.operators.stats import anova, mixed, nested, outliers, pca, regression, resampling
 from storelens.plans import analyses, build
 from storelens.session import ensure_checkpoint_dir, keep, release_kept, scratch_folder
@@ -620,6 +620,32 @@ def new_store_time_to_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_history.time_to_norm(wh.star(), first_day)
 
 
+def opening_impact_on_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new stores took sales from those of their city, against the rest of the region."""
+    wh = FirstBatch.read(spark, data_dir)
+    first_day, last_day = wh.tables["fact_rows"].agg(F.min("date_id"), F.max("date_id")).first()
+    if first_day is None:
+        raise ValueError("the fact is empty: no openings to compare")
+    return store_history.opening_impact(wh.fact, wh.dim_stores, wh.dim_regions, first_day, last_day)
+
+
+def income_segment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth of new stores in three income segments that are found from the regions' incomes."""
+    wh = FirstBatch.read(spark, data_dir)
+    return segments.income_segment_growth(wh.dim_regions, wh.star_new_stores(), wh.anchor.window_year_start)
+
+
+def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected revenue of each store for the seven days after the latest loaded one."""
+    wh = FirstBatch.read(spark, data_dir)
+    return forecast.store_revenue_forecast(wh.fact, wh.anchor.anchor)
+
+
+def check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-days whose average check is far from the store's four weeks before."""
+    return alerts.check_alerts(FirstBatch.read(spark, data_dir).fact)
+
+
 def sales_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days for which a store's sales are missing, and how many of them were rejected."""
     wh = FirstBatch.read(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import (average_check, month_start, months_between_starts, ratio_or_null, region_group,
@@ -127,14 +127,16 @@ def underperforming_store_audit(star_window: DataFrame, ci_mart: DataFrame, stor
                     (F.col("days_below") / F.col("days_with_aov")).alias("share_below")))
 
 
-def new_store_months(star_all: DataFrame, year_start) -> DataFrame:
-    """Mean daily revenue of each new store by month since opening, with its income group."""
+def new_store_months(star_all: DataFrame, year_start, group: Column | None = None) -> DataFrame:
+    """Mean daily revenue of each new store by month since opening, with its income group or
+    another `group` by avg_income."""
+    group = region_group("avg_income") if group is None else group
     new = star_all.filter((store_age("opening_date", year_start) == "new") & F.col("opening_date").isNotNull())
     months = new.select("store_id", "revenue", "avg_income",
                         month_start("date_id").alias("sales_month"),
                         months_between_starts("date_id", "opening_date").alias("age_months"))
     return (months.filter(F.col("age_months") >= 0)
-            .groupBy("store_id", "sales_month", "age_months", region_group("avg_income").alias("region_group"))
+            .groupBy("store_id", "sales_month", "age_months", group.alias("region_group"))
             .agg(mean_money("revenue").alias("store_avg_revenue")))
 
 
@@ -152,18 +154,20 @@ def cohort_benchmark(star_all: DataFrame, year_start) -> DataFrame:
         F.when(F.col("peer_avg_revenue") != 0, F.col("store_avg_revenue") / F.col("peer_avg_revenue")).alias("ratio"))
 
 
-def store_lifecycle(star_all: DataFrame, year_start) -> DataFrame:
-    """Monthly growth of new stores for each income group, relative to established ones.
+def store_lifecycle(star_all: DataFrame, year_start, group: Column | None = None) -> DataFrame:
+    """Monthly growth of new stores for each income group, or another `group` by avg_income,
+    relative to established ones.
 
     A new store's mean daily revenue is set against that of the group's old stores in the same
     calendar month, which takes out season and trend. The logarithm of that ratio is regressed on
     months since opening, with an intercept for every store: only how a store changes counts, not
     its level. Store-months where either revenue is 0 or no old store sold are left out.
     """
+    group = region_group("avg_income") if group is None else group
     old = star_all.filter(store_age("opening_date", year_start) == "old")
-    base = old.groupBy(region_group("avg_income").alias("region_group"), month_start("date_id").alias("sales_month")).agg(
+    base = old.groupBy(group.alias("region_group"), month_start("date_id").alias("sales_month")).agg(
         mean_money("revenue").alias("base"))
-    months = new_store_months(star_all, year_start).join(base, ["region_group", "sales_month"])
+    months = new_store_months(star_all, year_start, group).join(base, ["region_group", "sales_month"])
     months = months.filter((F.col("store_avg_revenue") > 0) & (F.col("base") > 0)).select(
         "region_group", "store_id", F.col("age_months").cast("double").alias("x"),
         F.log(F.col("store_avg_revenue") / F.col("base")).alias("y"))

@@ -1,4 +1,4 @@
-"""What changed, when and how fast: revenue drivers, declines, new stores' way to the norm, missing days.
+"""What changed, when and how fast: revenue drivers, declines, openings, new stores' way to the norm, missing days.
 
 All of it works on sums by store and day or month, so nothing gathers the rows of a whole region
 in one task; windows run over the days of one store or the ages of one group.
@@ -7,6 +7,7 @@ in one task; windows run over the days of one store or the ages of one group.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from storelens.functions.columns import month_start, months_between_starts, regi
 
 DECLINE_STRENGTH = 1.224  # that 5 % of steady series reach by chance
 SETTLED_MONTHS = 12  # since opening, from which a store counts as established
+OPENING_DAYS = 90  # before and from an opening on that its neighbours are compared over
 
 
 def revenue_change_drivers(star_rows: DataFrame, now: tuple[dt.date, dt.date], before: tuple[dt.date, dt.date]) -> DataFrame:
@@ -128,3 +130,46 @@ def delivery_gaps(fact: DataFrame, raw_sales: DataFrame) -> DataFrame:
     marked = missing.join(delivered.withColumn("rejected", F.lit(1)), ["store_id", "date"], "left")
     return marked.groupBy("store_id", "gap_start").agg(
         F.max("date").alias("gap_end"), F.count(F.lit(1)).alias("missing_days"), F.count("rejected").alias("rejected_days"))
+
+
+def opening_impact(fact: DataFrame, dim_stores: DataFrame, dim_regions: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Change of revenue in the city of each new store at its opening, against the rest of the region.
+
+    Stores count that had opened before the earlier period and sold in both. Openings of one day
+    and region share their comparison, so a store meets each day once at most, and running sums
+    over its own days give what it took around them.
+    """
+    placed = dim_stores.filter("city is not null")
+    opened = placed.filter(F.col("opening_date").between(
+        F.lit(first_day + dt.timedelta(days=OPENING_DAYS)), F.lit(last_day - dt.timedelta(days=OPENING_DAYS - 1))))
+    days = opened.select("region_id", F.col("opening_date").alias("opened")).distinct()
+    start = F.date_sub("opened", OPENING_DAYS)
+    met = placed.join(days, "region_id").filter(F.col("opening_date").isNull() | (F.col("opening_date") < start))
+
+    # Sums up to the ends of both periods; each period is the difference of two.
+    end = lambda day, before, after: F.struct(day.alias("date_id"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+    ends = F.array(end(start, -1, 0), end(F.col("opened"), 1, -1), end(F.date_add("opened", OPENING_DAYS), 0, 1))
+    marks = met.select("store_id", "opened", F.inline(ends))
+    so_far = Window.partitionBy("store_id").orderBy("date_id", F.col("opened").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = fact.select("store_id", "date_id", "revenue").unionByName(marks, allowMissingColumns=True)
+    rows = rows.select("store_id", "opened", "before", "after", F.coalesce(F.sum("revenue").over(so_far), F.lit(0)).alias("revenue"),
+                       F.count("revenue").over(so_far).alias("n"))
+    sums = [F.sum(F.col(side) * F.col(c)).alias(f"{c}_{side}") for side in ("before", "after") for c in ("revenue", "n")]
+    stores = rows.filter("opened is not null").groupBy("store_id", "opened").agg(*sums).filter("n_before > 0 and n_after > 0")
+
+    names = ["stores", *(f"{c}_{side}" for side in ("before", "after") for c in ("revenue", "n"))]
+    stores = stores.withColumn("stores", F.lit(1)).join(placed.select("store_id", "region_id", "city"), "store_id")
+    cities = stores.groupBy("region_id", "opened", "city").agg(*(F.sum(c).alias(f"city_{c}") for c in names))
+    regions = stores.groupBy("region_id", "opened").agg(*(F.sum(c).alias(f"all_{c}") for c in names))
+    found = (opened.withColumn("opened", F.col("opening_date")).join(cities, ["region_id", "opened", "city"], "left")
+             .join(regions, ["region_id", "opened"], "left").fillna(0, [f"{of}_{c}" for of in ("city", "all") for c in names]))
+
+    def change(value: Callable[[str], Column]) -> Column:
+        mean = lambda side: value(f"revenue_{side}").cast("double") / value(f"n_{side}")
+        return F.when((value("stores") > 0) & (value("revenue_before") > 0), mean("after") / mean("before") - 1)
+
+    city = lambda c: F.col(f"city_{c}")
+    others = lambda c: F.col(f"all_{c}") - F.col(f"city_{c}")
+    return found.join(dim_regions.select("region_id", "region"), "region_id").select(
+        "store_id", "region", "city", "opening_date", city("stores").alias("neighbours"), others("stores").alias("others"),
+        change(city).alias("neighbour_change"), change(others).alias("other_change"), (change(city) - change(others)).alias("impact"))

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import cleaning, loading, marts, quality, reporting, star
+from storelens.operators import alerts, cleaning, loading, marts, quality, reporting, star
 from storelens.operators.cleaning import DuplicateKeyError
 from storelens.session import ensure_checkpoint_dir, keep, materialize
 from storelens.sources.warehouse import FACT_PARTITION, Warehouse
@@ -276,6 +276,22 @@ def rewrite_region_months(wh: Warehouse, affected: DataFrame) -> DataFrame:
     return wh.read("sales_region_month")
 
 
+# Alerts ------------------------------------------------------------------------------
+
+def refresh_check_alerts(wh: Warehouse, changed: DataFrame) -> None:
+    """Bring the stored alerts up to date after these fact rows have changed.
+
+    A day counts in the baselines of those after it, so its month and the one in which the last of
+    them lies are judged anew, from their fact rows and those of the baselines before."""
+    judged = F.array(F.trunc("date_id", "month"), F.trunc(F.date_add("date_id", alerts.BASELINE_DAYS), "month"))
+    months = [r[0] for r in changed.select(F.explode(judged)).distinct().collect()]  # the calendar's at most
+    if months:
+        read = {m for month in months for m in (month, star.add_months(month, -1))}
+        fact = wh.read("fact_sales").filter(F.col(FACT_PARTITION).isin(*read))
+        found = alerts.check_alerts(fact).filter(F.trunc("date_id", "month").isin(*months))
+        wh.replace_months("check_alerts", found, months)
+
+
 # Dashboard -------------------------------------------------------------------------
 
 def dashboard_refresh(wh: Warehouse) -> DataFrame:

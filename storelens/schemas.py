@@ -62,6 +62,13 @@ SALES_REGION_MONTH_SCHEMA = T.StructType([
     T.StructField("total_transactions", T.LongType()),
     T.StructField("stores_count", T.IntegerType()),
 ])
+CHECK_ALERTS_SCHEMA = T.StructType([
+    T.StructField("store_id", T.LongType()),
+    T.StructField("date_id", T.DateType()),
+    T.StructField("avg_check", T.DoubleType()),
+    T.StructField("expected_check", T.DoubleType()),
+    T.StructField("baseline_sd", T.DoubleType()),
+])
 
 # Keys declared on each table.
 INPUT_KEYS = {"regions": ["region"], "stores": ["store_id"], "sales": ["store_id", "date"]}

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from storelens.functions.columns import month_start
 from storelens.operators.loading import latest_per_key
 from storelens.schemas import (
+    CHECK_ALERTS_SCHEMA,
     DIM_DATE_SCHEMA,
     DIM_REGIONS_SCHEMA,
     DIM_STORES_SCHEMA,
@@ -59,10 +60,9 @@ SCHEMAS = {
     "stg_regions": REGIONS_SCHEMA, "stg_stores": STORES_SCHEMA, "stg_sales": SALES_SCHEMA,
     "dim_regions": DIM_REGIONS_SCHEMA, "dim_stores": DIM_STORES_SCHEMA, "dim_date": DIM_DATE_SCHEMA,
     "fact_sales": FACT_SALES_SCHEMA, "sales_region_month": SALES_REGION_MONTH_SCHEMA,
+    "check_alerts": CHECK_ALERTS_SCHEMA,
 }
 
-FACT_STORED_SCHEMA = T.StructType(FACT_SALES_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.DateType())])
-
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the declared schema of a warehouse table."""
@@ -156,6 +156,8 @@ class Warehouse:
             raise ValueError(f"the warehouse {self.root} has no table {name}")
         if name == "fact_sales":
             return self._read_fact(table)
+        if "months" in table:
+            return self._read_months(table["months"], name).drop(FACT_PARTITION)
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(f"{self.root}/{table['folder']}")
 
@@ -166,30 +168,39 @@ class Warehouse:
         else:
             self._switch({name: {"folder": self._store(name, df)}}, at_once)
 
+    def replace_months(self, name: str, rows: DataFrame, months: list[dt.date]) -> None:
+        """Put `rows`, which have a date_id, in the place of a table's rows of these months.
+
+        Other months stay as they are stored, and a table that doesn't exist yet begins with them."""
+        stored = (self._table(name) or {"months": {}})["months"]
+        others = {month: folder for month, folder in stored.items() if dt.date.fromisoformat(month) not in months}
+        self._switch({name: {"months": others | self._months(rows, name)}})
+
     # The fact --------------------------------------------------------------------
 
     @staticmethod
-    def fact_layout(fact: DataFrame) -> DataFrame:
-        """Fact rows with their month partition, range-partitioned by day and store so
+    def fact_layout(fact: DataFrame, name: str = "fact_sales") -> DataFrame:
+        """Fact rows, or those of another table by store and day, with their month partition, range-partitioned by day and store so
         that each write task covers a few adjacent days (few files per month, and
         date-sorted files whose statistics let window filters skip row groups)."""
-        with_month = fact.select(*FACT_SALES_SCHEMA.fieldNames()).withColumn(FACT_PARTITION, month_start("date_id"))
+        with_month = fact.select(*SCHEMAS[name].fieldNames()).withColumn(FACT_PARTITION, month_start("date_id"))
         return with_month.repartitionByRange("date_id", "store_id").sortWithinPartitions("date_id", "store_id")
 
-    def _months(self, fact: DataFrame) -> dict[str, str]:
-        """Store fact rows by month; returns each month's folder."""
-        folder = self._store("fact_sales", self.fact_layout(fact), [FACT_PARTITION])
+    def _months(self, rows: DataFrame, name: str = "fact_sales") -> dict[str, str]:
+        """Store rows by month; returns each month's folder."""
+        folder = self._store(name, self.fact_layout(rows, name), [FACT_PARTITION])
         files, path = self._files(folder)
         names = [s.getPath().getName() for s in files.listStatus(path)]
         return {n.removeprefix(f"{FACT_PARTITION}="): folder for n in names if n.startswith(FACT_PARTITION)}
 
-    def _read_months(self, months: dict[str, str]) -> DataFrame:
+    def _read_months(self, months: dict[str, str], name: str = "fact_sales") -> DataFrame:
+        schema = T.StructType([*SCHEMAS[name].fields, T.StructField(FACT_PARTITION, T.DateType())])
         folders = defaultdict(list)
         for month, folder in months.items():
             folders[folder].append(dt.date.fromisoformat(month))
         if not folders:
-            return self.spark.createDataFrame([], FACT_STORED_SCHEMA)
-        reader = self.spark.read.schema(FACT_STORED_SCHEMA)
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema)
         return reduce(DataFrame.unionByName, [reader.parquet(f"{self.root}/{f}").where(F.col(FACT_PARTITION).isin(chosen))
                                               for f, chosen in folders.items()])
 
