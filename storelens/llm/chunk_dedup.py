@@ -27,6 +27,7 @@ from storelens.session import Scratch
 REACH = 3  # words on either side that a chunk's end has to exceed
 LONG_STRETCH = 24  # bytes without white space from which characters are told apart
 MIN_WORDS, MIN_CHARACTERS = 15, 150  # of either, so many in a row have to be copies to be removed
+COMMON = 10_000  # a chunk is common if it makes up more than one in so many
 
 _GEAR = np.random.default_rng(11).integers(1 << 32, size=256, dtype=np.uint32)
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -119,7 +120,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     schema = "id long, nth int, start int, end int, words int, digest long, again boolean"
     chunks = scratch.store(text.mapInArrow(_chunks, schema), "chunks")
     repeated = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    copies = chunks.join(repeated.select("digest", "first"), "digest").where("again or id <> first")
+    repeated = scratch.store(repeated, "repeated")
+    # Fewer than COMMON digests can have over one COMMONth of all chunks each. They are sent to every
+    # task, so that the rows of none have to meet in one.
+    common = F.broadcast(repeated.where(F.col("n") * COMMON > chunks.count()).select("digest", "first"))
+    others = chunks.join(common, "digest", "left_anti").join(repeated.select("digest", "first"), "digest")
+    copies = chunks.join(common, "digest").union(others).where("again or id <> first")
 
     # Copies next to each other have the same difference of chunk number and rank.
     in_order = Window.partitionBy("id").orderBy("nth")
@@ -129,7 +135,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     long_runs = runs.where((F.col("words") >= MIN_WORDS) | (F.col("end") - F.col("start") >= MIN_CHARACTERS))
     passages = long_runs.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
     found = scratch.store(passages, "passages")
-    scratch.drop("chunks")
+    scratch.drop("chunks", "repeated")
     return found.withColumnRenamed("id", id_column)
 
 

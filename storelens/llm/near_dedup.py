@@ -9,8 +9,13 @@
    the most candidates overall. Sketches rule pairs out, full sets confirm the others, and
    connected components follow.
 4. What could still link two components are pairs of the same bucket in different components.
-   These are all compared too, so nothing is lost, while a group of thousands of copies, mostly
-   joined by its hub, isn't expanded into all its pairs.
+   The members outside a bucket's largest component are compared with all others, so nothing is
+   lost, while a group of thousands of copies, mostly joined by its hub, isn't expanded into all
+   its pairs.
+5. Where more than STRAY members lie outside, as with a form that many filled in differently, their
+   rarest shingles find the pairs instead. Of two sets that are similar enough, the few rarest of
+   the smaller one and the somewhat more of the larger one must have a shingle in common; texts
+   that share only the form's common ones never meet.
 
 The least similarity of linked documents is given in percent. The number of bands follows from it,
 so that they miss a pair at the threshold with a probability of 3 in 10 million at most, and so
@@ -39,6 +44,8 @@ MISSED = 3e-7  # probability that no band holds a pair at the threshold
 SKETCH_BITS = 2048
 CACHED_WORDS = 500_000  # whose digests a worker keeps
 DEVIATIONS = 5.25  # from the expected number of different bits to the limit
+STRAY = 500  # members outside a bucket's largest component that are compared with all of it
+TALLIES = 1 << 20  # counters of how frequent shingles are; several share one
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1 << 31, size=SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -138,6 +145,53 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of the texts fall on each counter."""
+    counts = np.zeros(TALLIES, np.int64)
+    for batch in batches:
+        for text in batch.column(0):
+            np.add.at(counts, shingles(text.as_py()) % np.uint64(TALLIES), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["tally", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text (id, text), as many as a similar smaller text has to meet.
+
+    `core` marks the fewer ones that have to meet a similar larger text."""
+    for batch in batches:
+        for key, text in zip(*batch.columns, strict=True):
+            hashes = shingles(text.as_py())
+            size = len(hashes)
+            found = hashes[np.lexsort((hashes, counts[hashes % np.uint64(TALLIES)]))][: size + 1 + -percent * size // 100]
+            core = np.arange(len(found)) < size + 1 + -2 * percent * size // (100 + percent)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), key.as_py(), np.int64)), pa.array(found.view(np.int64)), pa.array(core)],
+                                             names=["id", "key", "core"])
+
+
+def _open_keys(entries: DataFrame, placed: DataFrame) -> DataFrame:
+    """Keys of entries (key, id, core) in several components: key, main (the largest one), stray (entries outside it)."""
+    parts = entries.join(placed.select("id", "component"), "id").groupBy("key", "component").agg(
+        F.count("*").alias("n"), F.bool_or("core").alias("core"))
+    keys = parts.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("stray"), F.bool_or("core").alias("core"))
+    return keys.where("core and stray > 0").select("key", "main", "stray")
+
+
+def _across(entries: DataFrame, keys: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of entries with the same key in different components, by size and sketch similar enough.
+
+    x is the smaller set, by a core entry. A key's largest component never meets itself."""
+    rows = entries.join(keys.select("key", "main"), "key").join(placed, "id").withColumn("outside", F.col("component") != F.col("main"))
+    meets = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    x, y = rows.where("core").withColumn("meets", F.explode(meets)).alias("x"), rows.alias("y")
+    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.meets") == F.col("y.outside"))
+                  & (F.col("x.component") != F.col("y.component"))
+                  & (F.struct("x.n_shingles", "x.id") < F.struct("y.n_shingles", "y.id"))
+                  & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
+                  & _alike(F.col("x.sketch"), F.col("y.sketch"), percent))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that the full texts confirm."""
     first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
@@ -166,7 +220,7 @@ def near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", te
     usable = signed.where("set_key is not null and id is not null")
     classes = scratch.store(usable.groupBy("set_key").agg(F.min("id").alias("id")), "classes")
     chosen = signed.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    chosen = scratch.store(chosen.select("id", "bands", "sketch"), "representatives")
+    chosen = scratch.store(chosen.select("id", "n_shingles", "bands", "sketch"), "representatives")
 
     # Buckets with two members or more; a document's degree is how many it shares them with.
     entries = chosen.select("id", F.posexplode("bands").alias("band", "bucket"))
@@ -186,21 +240,28 @@ def near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", te
 
     # Pairs across components, each in the first bucket that it shares.
     placed = sketches.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "sketch", F.coalesce("component", "id").alias("component"),
+        "id", "n_shingles", "sketch", F.coalesce("component", "id").alias("component"),
         F.transform("bands", lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int")).alias("bands"),
     )
     placed = scratch.store(placed, "placed")
-    spread = members.select("bucket", "band", "id").join(placed.select("id", "component"), "id")
-    open_buckets = spread.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = open_buckets.where("low < high").select("bucket")
-    rows = members.select("bucket", "band", "id").join(open_buckets, "bucket").join(placed, "id")
-    x, y = rows.alias("x"), rows.alias("y")
+    entries = members.select(F.col("bucket").alias("key"), "id", F.lit(True).alias("core"), "band")
+    buckets = scratch.store(_open_keys(entries, placed), "open-buckets")
     first_shared = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True) == F.col("x.band") + 1
-    across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & _alike(F.col("x.sketch"), F.col("y.sketch"), percent) & first_shared)
-    more = scratch.store(_links(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), texts, percent), "cross-links")
-    scratch.drop("texts", "members", "degrees", "placed", "representatives")
+    few = buckets.where(F.col("stray") <= STRAY)
+    across = _across(entries, few, placed, percent).where(first_shared).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+    # Members of crowded buckets meet by their rarest shingles, whichever buckets they share.
+    crowded = entries.join(buckets.where(F.col("stray") > STRAY), "key").select("id").distinct()
+    crowded = scratch.store(texts.join(crowded, "id", "left_semi"), "crowded")
+    if not crowded.isEmpty():
+        tallies = crowded.select("text").mapInArrow(_tallies, "tally long, n long").groupBy("tally").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(TALLIES, np.int64)
+        counts[tallies["tally"].to_numpy()] = tallies["n"].to_numpy()
+        rarest = scratch.store(crowded.mapInArrow(lambda batches: _rarest(batches, counts, percent), "id long, key long, core boolean"), "rarest")
+        met = _across(rarest, _open_keys(rarest, placed), placed, percent)
+        across = across.union(met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))).distinct()
+    more = scratch.store(_links(across, texts, percent), "cross-links")
+    scratch.drop("texts", "members", "degrees", "placed", "representatives", "open-buckets", "crowded", "rarest")
 
     found = connected_components(links.union(more), scratch, "components")
     classes = classes.join(found.withColumnRenamed("node", "id"), "id", "left")

@@ -75,6 +75,22 @@ def test_near_components_equal_all_pairs(documents, percent):
     assert all(found[i]["kept"] == (want[i] == i) for i in range(len(texts)))
 
 
+@pytest.mark.parametrize("stray", [0, 20])
+def test_forms_filled_in_differently(documents, monkeypatch, stray):
+    """Texts that share most words but mostly too few to be linked, with a group of copies among them."""
+    monkeypatch.setattr(near_dedup, "STRAY", stray)
+    draw, form, texts = random.Random(5), words(150, 1), []
+    for i in range(120):
+        own = words(draw.randrange(10, 45), 1000 + i // 2 if i % 10 < 4 else 2000 + i)  # some come in pairs
+        at = draw.randrange(150)
+        texts.append(" ".join(form[:at] + own + form[at:]))
+    texts += [" ".join([*form, *words(20, 77), str(i)]) for i in range(60)]
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(documents([*texts, *ODD]), 85).collect()}
+    want = near_components([*texts, *ODD], 85)
+    assert 20 < len(set(want)) < 170
+    assert [found[i] for i in range(len(want))] == want
+
+
 def test_training_text_keeps_one_of_two_texts_that_are_80_percent_alike(spark, documents):
     base = words(104, 1)  # 100 shingles, of which two changed words replace 10: 90 of 110 in common
     copy = [w if i not in (30, 60) else "new" for i, w in enumerate(base)]
@@ -89,7 +105,9 @@ def test_components_of_a_long_path(spark):
     assert found == {n: min(order[:151]) if i < 151 else min(order[151:]) for i, n in enumerate(order)}
 
 
-def test_passages_are_cut_from_all_but_the_first(documents):
+@pytest.mark.parametrize("common", [0, chunk_dedup.COMMON])
+def test_passages_are_cut_from_all_but_the_first(documents, monkeypatch, common):
+    monkeypatch.setattr(chunk_dedup, "COMMON", common)
     passage = " ".join(words(60, 99))
     texts = [f"ü {' '.join(words(30 + i, 200 + i))} {passage} {' '.join(words(40, 300 + i))}" for i in range(6)]
     texts += [" ".join(words(100, 400)), None, "", "short"]
