@@ -61,7 +61,7 @@ class FirstBatch:
     @property
     def anchor(self) -> star.Anchor:
         if self._anchor is None:
-            self._anchor = star.anchor_of(self.tables["fact_rows"])
+            self._anchor = star.anchor_of(self.tables["fact_spans"], "last_day")
         return self._anchor
 
     def star(self, fact: DataFrame | None = None) -> DataFrame:
@@ -616,14 +616,14 @@ def store_decline_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_store_time_to_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of new stores that have reached established stores' revenue, by income group and age."""
     wh = FirstBatch.read(spark, data_dir)
-    first_day = wh.tables["fact_rows"].agg(F.min("date_id")).first()[0]
+    first_day = wh.tables["fact_spans"].agg(F.min("first_day")).first()[0]
     return store_history.time_to_norm(wh.star(), first_day)
 
 
 def opening_impact_on_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether new stores took sales from those of their city, against the rest of the region."""
     wh = FirstBatch.read(spark, data_dir)
-    first_day, last_day = wh.tables["fact_rows"].agg(F.min("date_id"), F.max("date_id")).first()
+    first_day, last_day = wh.tables["fact_spans"].agg(F.min("first_day"), F.max("last_day")).first()
     if first_day is None:
         raise ValueError("the fact is empty: no openings to compare")
     return store_history.opening_impact(wh.fact, wh.dim_stores, wh.dim_regions, first_day, last_day)

@@ -54,7 +54,16 @@ def clean_stores(raw: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Keep revenue >= 0 and transactions >= 0; round revenue; distinct rows."""
-    return normalise_sales(raw).distinct()
+    return by_store(normalise_sales(raw)).distinct()
+
+
+def by_store(sales: DataFrame) -> DataFrame:
+    """Daily sales with each store's rows in one partition.
+
+    Sales hardly repeat, so grouping them before the shuffle would only fill the memory of the
+    tasks that read them. A store has a row a day, so partitions stay even, and later steps by
+    store, or by store and day, need no shuffle of their own."""
+    return sales.repartition("store_id")
 
 
 class DuplicateKeyError(ValueError):
