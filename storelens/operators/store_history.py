@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import month_start, months_between_starts, region_group
+from storelens.session import materialize
 
 DECLINE_STRENGTH = 1.224  # that 5 % of steady series reach by chance
 SETTLED_MONTHS = 12  # since opening, from which a store counts as established
@@ -95,6 +96,7 @@ def time_to_norm(star_rows: DataFrame, first_day: dt.date) -> DataFrame:
     months = star_rows.groupBy(
         "store_id", region_group("avg_income").alias("region_group"), "opening_date", month_start("date_id").alias("month"),
         settled.alias("settled"), age.alias("age")).agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("n"))
+    months = materialize(months, "store-months")  # for the norms and for the new stores
     mean = lambda revenue, n: revenue.cast("double") / n
     norms = months.filter("settled").groupBy("region_group", "month").agg(mean(F.sum("revenue"), F.sum("n")).alias("norm"))
     new = months.filter((F.col("opening_date") >= F.lit(first_day)) & (F.col("age") >= 0)).join(norms, ["region_group", "month"], "left")
