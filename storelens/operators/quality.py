@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import exceeds_decimal, longer_than
-from storelens.operators.cleaning import DuplicateKeyError, clean_regions, clean_sales, clean_stores
+from storelens.operators.cleaning import DuplicateKeyError, by_store, clean_regions, clean_sales, clean_stores
 from storelens.operators.loading import load_dim_date
 from storelens.schemas import CALENDAR_END, CALENDAR_START, INPUT_KEYS, MAX_TEXT_LENGTH
 
@@ -61,11 +61,13 @@ def check_key(df: DataFrame, table: str, layer: str, keys: list[str]) -> DataFra
 
 def check_foreign_key(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str,
                       child_table: str, parent_table: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent value exactly."""
+    """Child rows whose non-null reference matches no parent value exactly.
+
+    Equal references are counted first, so that one row of each meets the parents."""
     parents = parent.select(F.col(parent_column).alias(child_column)).distinct()
-    orphans = (child.select(child_column).filter(F.col(child_column).isNotNull())
-               .join(parents, child_column, "left_anti"))
-    report = orphans.agg(F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct(child_column).alias("orphan_values"))
+    values = child.filter(F.col(child_column).isNotNull()).groupBy(child_column).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = values.join(parents, child_column, "left_anti")
+    report = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values"))
     return report.select(F.lit(child_table).alias("child_table"), F.lit(child_column).alias("child_column"),
                          F.lit(parent_table).alias("parent_table"),
                          F.col("orphan_rows").cast("bigint"), F.col("orphan_values").cast("bigint"))
@@ -104,8 +106,9 @@ def audit_keys(raw: dict[str, DataFrame], clean: dict[str, DataFrame] | None = N
     clean = clean or clean_layer(raw)
     frames = []
     for t in TABLE_ORDER:
-        frames.append(check_key(raw[t], t, "raw", INPUT_KEYS[t]))
-        frames.append(check_key(clean[t], t, "clean", INPUT_KEYS[t]))
+        for layer, df in (("raw", raw[t]), ("clean", clean[t])):
+            keys = df.select(*INPUT_KEYS[t])
+            frames.append(check_key(by_store(keys) if t == "sales" else keys, t, layer, INPUT_KEYS[t]))
     return _union_all(frames)
 
 
@@ -199,18 +202,22 @@ def load_loss_report(raw: dict[str, DataFrame], tables: dict[str, DataFrame]) ->
     clean = clean_layer(raw)
     sales = raw["sales"]
     passing = sales.filter((F.col("revenue") >= 0) & (F.col("transactions") >= 0))
-    known = clean["sales"].join(tables["dim_stores"].select("store_id"), "store_id", "left_semi")
     stages = [
         ("regions", "raw", raw["regions"]), ("regions", "clean", clean["regions"]),
         ("regions", "dim", tables["dim_regions"]),
         ("stores", "raw", raw["stores"]), ("stores", "clean", clean["stores"]),
         ("stores", "dim", tables["dim_stores"]),
-        ("sales", "raw", sales), ("sales", "passing_rules", passing), ("sales", "clean", clean["sales"]),
-        ("sales", "known_store", known), ("sales", "fact", tables["fact"]),
+        ("sales", "raw", sales), ("sales", "passing_rules", passing), ("sales", "fact", tables["fact"]),
     ]
-    return _union_all([df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                       .select(F.lit(t).alias("table_name"), F.lit(s).alias("stage"), "row_count")
-                       for t, s, df in stages])
+    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+              .select(F.lit(t).alias("table_name"), F.lit(s).alias("stage"), "row_count") for t, s, df in stages]
+    # Clean sales are counted by store once, for both of their stages.
+    known = tables["dim_stores"].select("store_id").distinct().withColumn("_known", F.lit(1))
+    stores = clean["sales"].groupBy("store_id").agg(F.count(F.lit(1)).alias("_n")).join(known, "store_id", "left")
+    both = stores.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("clean"),
+                      F.coalesce(F.sum(F.col("_n") * F.col("_known")), F.lit(0)).alias("known_store"))
+    counts.append(both.unpivot([], ["clean", "known_store"], "stage", "row_count").select(F.lit("sales").alias("table_name"), "stage", "row_count"))
+    return _union_all(counts)
 
 
 def rejected_sales_rows(raw_sales: DataFrame, dim_stores: DataFrame,
