@@ -8,9 +8,7 @@ loaders refuse (see `unique_on_key`).
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import round_money, trim_spaces
@@ -57,6 +55,29 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return by_store(normalise_sales(raw)).distinct()
 
 
+def clean_sales_counting_keys(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows of `clean_sales`, and counts of raw and clean keys that are there once the rows are written.
+
+    The rows of a key are neighbours in a sorted partition, which tells copies and repeated keys
+    without a table of all keys in memory or another shuffle. Counts: `raw_nulls` and `clean_nulls`
+    (rows whose key has a null), `raw_duplicates` and `clean_duplicates` (other keys with several rows)."""
+    usable = F.coalesce((F.col("revenue") >= 0) & (F.col("transactions") >= 0), F.lit(False))
+    rows = raw.select(F.col("store_id").cast("bigint").alias("store_id"), F.col("date").cast("date").alias("date"),
+                      round_money("revenue", 12).alias("revenue"), F.col("transactions").cast("int").alias("transactions"),
+                      usable.alias("_usable"))
+    key = Window.partitionBy("store_id", "date").orderBy(F.desc("_usable"), "revenue", "transactions")
+    ranked = by_store(rows).select("*", F.row_number().over(key).alias("_nth"), F.rank().over(key).alias("_rank"),
+                                   F.dense_rank().over(key).alias("_value"))
+    no_key = F.col("store_id").isNull() | F.col("date").isNull()
+    clean = F.col("_usable") & (F.col("_nth") == F.col("_rank"))  # copies share the rank of the first of them
+    counts = Observation()
+    counted = ranked.observe(
+        counts, F.count_if(no_key).alias("raw_nulls"), F.count_if(~no_key & (F.col("_nth") == 2)).alias("raw_duplicates"),
+        F.count_if(no_key & clean).alias("clean_nulls"),
+        F.count_if(~no_key & clean & (F.col("_value") == 2)).alias("clean_duplicates"))
+    return counted.filter(clean).select("store_id", "date", "revenue", "transactions"), counts
+
+
 def by_store(sales: DataFrame) -> DataFrame:
     """Daily sales with each store's rows in one partition.
 
@@ -76,8 +97,8 @@ def key_conflict(values: list[str]) -> F.Column:
     Two rows disagree when their values differ or when one is null and the other is
     not; identical copies agree.
     """
-    terms = [(F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))) for c in values]
-    return reduce(lambda a, b: a | b, terms, F.lit(False))
+    row = F.struct(*values)
+    return ~F.min(row).eqNullSafe(F.max(row))
 
 
 def unique_on_key(df: DataFrame, keys: list[str], table: str) -> DataFrame:
@@ -85,13 +106,12 @@ def unique_on_key(df: DataFrame, keys: list[str], table: str) -> DataFrame:
 
     Equivalent to `distinct()` followed by a primary-key check, but done as one
     grouped aggregation whose partial (map-side) step already collapses repeated
-    copies, so a heavily repeated row never reaches one task whole.
+    copies, so a heavily repeated row never reaches one task whole. The least and greatest
+    row of a key are compared whole: Spark then sorts by key, which takes half the memory
+    of a hash table where nearly every row has a key of its own.
     """
     values = [c for c in df.columns if c not in keys]
     message = F.lit(f"{table}: a key of ({', '.join(keys)}) holds different rows")
-    grouped = df.groupBy(*keys).agg(
-        *[F.min(c).alias(c) for c in values],
-        key_conflict(values).alias("_conflict"),
-    )
+    grouped = df.groupBy(*keys).agg(F.min(F.struct(*values)).alias("_row"), key_conflict(values).alias("_conflict"))
     checked = grouped.filter(F.when(F.col("_conflict"), F.raise_error(message)).otherwise(F.lit(True)))
-    return checked.select(*df.columns)
+    return checked.select(*[c if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])

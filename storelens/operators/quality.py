@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.functions.columns import exceeds_decimal, longer_than
 from storelens.operators.cleaning import DuplicateKeyError, by_store, clean_regions, clean_sales, clean_stores
@@ -80,11 +81,19 @@ def check_rule(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFra
         F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint"))
 
 
+def _outside_decimal(df: DataFrame, column: str, precision: int, scale: int) -> F.Column:
+    """Whether a value needs more digits than declared; no value of a type that has no more can."""
+    stored = df.schema[column].dataType
+    if isinstance(stored, T.DecimalType) and stored.scale <= scale and stored.precision - stored.scale <= precision - scale:
+        return F.lit(False)
+    return exceeds_decimal(column, precision, scale)
+
+
 def check_types(df: DataFrame, table: str, text_cols: list[str], decimal_cols: list[tuple[str, int, int]],
                 max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
     """(table_name, column_name, violations) for declared text lengths and decimal sizes."""
     exprs = [F.count_if(longer_than(c, max_length)).alias(c) for c in text_cols]
-    exprs += [F.count_if(exceeds_decimal(c, p, s)).alias(c) for c, p, s in decimal_cols]
+    exprs += [F.count_if(_outside_decimal(df, c, p, s)).alias(c) for c, p, s in decimal_cols]
     names = text_cols + [c for c, _, _ in decimal_cols]
     counts = df.agg(*exprs)
     return counts.unpivot([], names, "column_name", "violations").select(
@@ -102,10 +111,10 @@ def audit_not_null(raw: dict[str, DataFrame]) -> DataFrame:
     return _union_all([check_not_null(raw[t], t, REQUIRED_COLUMNS[t]) for t in TABLE_ORDER])
 
 
-def audit_keys(raw: dict[str, DataFrame], clean: dict[str, DataFrame] | None = None) -> DataFrame:
+def audit_keys(raw: dict[str, DataFrame], clean: dict[str, DataFrame] | None = None, tables: list[str] = TABLE_ORDER) -> DataFrame:
     clean = clean or clean_layer(raw)
     frames = []
-    for t in TABLE_ORDER:
+    for t in tables:
         for layer, df in (("raw", raw[t]), ("clean", clean[t])):
             keys = df.select(*INPUT_KEYS[t])
             frames.append(check_key(by_store(keys) if t == "sales" else keys, t, layer, INPUT_KEYS[t]))
@@ -138,19 +147,19 @@ def audit_types(raw: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def value_rules(table: str) -> list[tuple[str, F.Column]]:
+def value_rules(df: DataFrame, table: str) -> list[tuple[str, F.Column]]:
     """(rule, violation condition) of every per-row rule of a raw table, in report order."""
     rules = [(f"not_null.{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS[table]]
     if table == "sales":
         rules += [("revenue_nonneg", F.col("revenue") < 0), ("transactions_nonneg", F.col("transactions") < 0)]
     rules += [(f"max_length.{c}", longer_than(c, MAX_TEXT_LENGTH)) for t, c in TEXT_LIMITS if t == table]
-    rules += [(f"precision.{c}", exceeds_decimal(c, p, s)) for t, c, p, s in DECIMAL_LIMITS if t == table]
+    rules += [(f"precision.{c}", _outside_decimal(df, c, p, s)) for t, c, p, s in DECIMAL_LIMITS if t == table]
     return rules
 
 
 def _value_report(df: DataFrame, table: str) -> DataFrame:
     """All per-row rules of one raw table counted in a single scan."""
-    rules = value_rules(table)
+    rules = value_rules(df, table)
     counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, cond) in enumerate(rules)])
     pairs = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").cast("bigint").alias("violations"))
                       for i, (name, _) in enumerate(rules)])
@@ -158,16 +167,21 @@ def _value_report(df: DataFrame, table: str) -> DataFrame:
                                                              "x.violations")
 
 
-def audit_raw_inputs(spark: SparkSession, raw: dict[str, DataFrame],
-                     clean: dict[str, DataFrame] | None = None) -> DataFrame:
+def audit_raw_inputs(spark: SparkSession, raw: dict[str, DataFrame], clean: dict[str, DataFrame] | None = None,
+                     sales_keys: dict[str, int] | None = None) -> DataFrame:
     """All audits as one (table_name, rule, violations) report.
 
     Each raw table is scanned once for all of its per-row rules (nulls, signs, text
     lengths, decimal sizes) and once for its key count; the clean tables once each.
+    `sales_keys` are the counts of `clean_sales_counting_keys`, which spare those of the sales.
     """
     clean = clean or clean_layer(raw)
     values = [_value_report(raw[t], t) for t in TABLE_ORDER]
-    keys = audit_keys(raw, clean).select("table_name", "layer", F.explode(F.array(
+    if sales_keys is not None:
+        counted = [("sales", f"key_{what}.{layer}", sales_keys.get(f"{layer}_{what}", 0))
+                   for layer in ("raw", "clean") for what in ("nulls", "duplicates")]
+        values.append(spark.createDataFrame(counted, "table_name string, rule string, violations bigint"))
+    keys = audit_keys(raw, clean, [t for t in TABLE_ORDER if t != "sales" or sales_keys is None]).select("table_name", "layer", F.explode(F.array(
         F.struct(F.lit("key_nulls.").alias("p"), F.col("null_keys").alias("v")),
         F.struct(F.lit("key_duplicates.").alias("p"), F.col("duplicate_keys").alias("v")))).alias("k"))
     key_rules = keys.select("table_name", F.concat("k.p", "layer").alias("rule"), F.col("k.v").alias("violations"))

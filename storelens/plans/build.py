@@ -67,9 +67,9 @@ def refresh_marts(wh: Warehouse) -> MartInputs:
 
 
 def write_audit(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
-                clean: dict[str, DataFrame] | None = None) -> DataFrame:
+                clean: dict[str, DataFrame] | None = None, sales_keys: dict[str, int] | None = None) -> DataFrame:
     """Store the audit report of the raw inputs and return it."""
-    report = quality.audit_raw_inputs(spark, raw, clean)
+    report = quality.audit_raw_inputs(spark, raw, clean, sales_keys)
     rows = report.collect()
     stored = spark.createDataFrame(rows, report.schema)
     wh.write("audit_raw_inputs", stored.coalesce(1), at_once=True)  # also if the build is rejected
@@ -77,9 +77,9 @@ def write_audit(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
 
 
 def audit_before_load(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
-                      clean: dict[str, DataFrame] | None = None) -> DataFrame:
+                      clean: dict[str, DataFrame] | None = None, sales_keys: dict[str, int] | None = None) -> DataFrame:
     """Write the audit report of the raw inputs and stop when a clean key repeats."""
-    stored = write_audit(spark, raw, wh, clean)
+    stored = write_audit(spark, raw, wh, clean, sales_keys)
     quality.assert_clean_keys(stored)
     return stored
 
@@ -96,10 +96,11 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     ensure_checkpoint_dir(spark)
     wh = Warehouse(spark, root)
     with wh.together():
-        layer = quality.clean_layer(raw)
+        sales, sales_keys = cleaning.clean_sales_counting_keys(raw["sales"])
+        layer = {"sales": sales, "regions": cleaning.clean_regions(raw["regions"]), "stores": cleaning.clean_stores(raw["stores"])}
         run_together([lambda t=t: wh.write("stg_" + t, layer[t]) for t in layer]
                      + [lambda: wh.write("dim_date", loading.load_dim_date(spark))])
-        audit_before_load(spark, delivered or raw, wh, {t: wh.read("stg_" + t) for t in layer})
+        audit_before_load(spark, delivered or raw, wh, {t: wh.read("stg_" + t) for t in layer}, sales_keys.get)
         wh.write("dim_regions", loading.load_dim_regions(wh.read("stg_regions")))
         wh.write("dim_stores", loading.load_dim_stores(wh.read("stg_stores"), wh.read("dim_regions")))
         wh.write_fact(loading.load_fact_sales(wh.read("stg_sales"), wh.read("dim_stores"), wh.read("dim_date"), unique=True))
