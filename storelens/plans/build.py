@@ -120,6 +120,7 @@ def restart_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
 
 # Second batch -------------------------------------------------------------------
 
+MOST_SENT_ROWS = 4_000_000  # of a delivery to every task, about as many as stored changes of the fact
 BATCH_KEYS = {"regions": ["region"], "stores": ["store_id"], "sales": ["store_id", "date"]}
 
 
@@ -203,9 +204,12 @@ def refresh_sales_region_month(wh: Warehouse) -> DataFrame:
 def changed_fact_rows(fact: DataFrame, batch: DataFrame, months: list | None = None) -> DataFrame:
     """Batch rows that insert a key or change its revenue or transactions.
 
-    With `months` (the batch's months) only those fact partitions are read."""
+    With `months` (the batch's months) only those fact partitions are read. Up to MOST_SENT_ROWS
+    the batch's keys are sent to the fact's rows, of which few are left for the comparison."""
     if months is not None and FACT_PARTITION in fact.columns:
         fact = fact.filter(F.col(FACT_PARTITION).isin(months))
+    if batch.count() <= MOST_SENT_ROWS:
+        fact = fact.join(F.broadcast(batch.select("store_id", "date_id")), ["store_id", "date_id"], "left_semi")
     old = fact.select("store_id", "date_id", F.col("revenue").alias("_r"), F.col("transactions").alias("_t"))
     joined = batch.join(old, ["store_id", "date_id"], "left")
     changed = (F.col("_r").isNull() | (F.col("_r") != F.col("revenue")) | (F.col("_t") != F.col("transactions")))
@@ -226,7 +230,8 @@ def affected_region_months(changed: DataFrame, fact_after: DataFrame, stores_bef
     moved = (stores_before.select("store_id", F.col("region_id").alias("_old"))
              .join(stores_after.select("store_id", F.col("region_id").alias("_new")), "store_id")
              .filter(F.col("_old") != F.col("_new")))
-    moved_ids = moved.select("store_id", F.explode(F.array("_old", "_new")).alias("region_id"))
+    # Stored, since Spark only knows then how few they are and leaves the fact where it is.
+    moved_ids = materialize(moved.select("store_id", F.explode(F.array("_old", "_new")).alias("region_id")), "moved-stores")
     moved_months = (fact_after.select("store_id", "date_id").join(moved_ids, "store_id")
                     .join(region_of, "region_id")
                     .select("region", F.year("date_id").alias("year"), F.month("date_id").alias("month")))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, loading, quality, store_history
+from storelens.plans import build
 from storelens.schemas import SALES_SCHEMA
 
 DAY = dt.date(2024, 5, 1)
@@ -68,3 +69,12 @@ def test_store_months_are_summed_once(spark):
     norm = store_history.time_to_norm(star.repartition("store_id"), DAY)
     assert "LogicalRDD" not in norm._jdf.queryExecution().optimizedPlan().toString()  # the daily rows aren't read again
     assert [(r["age_months"], r["reached"]) for r in norm.collect()] == [(0, 1)]
+
+
+def test_few_delivered_rows_leave_the_fact_where_it_is(spark):
+    days = spark.range(1000).select("id", F.lit(DAY).alias("date_id"), F.lit(5).cast("decimal(12,2)").alias("revenue"), F.lit(1).alias("transactions"))
+    fact = days.withColumnRenamed("id", "store_id")
+    batch = fact.filter("store_id < 3").withColumn("revenue", (F.col("revenue") + F.col("store_id")).cast("decimal(12,2)"))
+    changed = build.changed_fact_rows(fact, batch)
+    assert sorted(r["store_id"] for r in changed.collect()) == [1, 2]
+    assert "BroadcastHashJoin [store_id" in changed._jdf.queryExecution().executedPlan().toString() and "LeftSemi" in str(changed._jdf.queryExecution().optimizedPlan())
