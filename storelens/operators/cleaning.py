@@ -8,10 +8,12 @@ loaders refuse (see `unique_on_key`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import round_money, trim_spaces
+from storelens.functions.columns import month_start, round_money, trim_spaces
 
 
 def normalise_regions(raw: DataFrame) -> DataFrame:
@@ -55,19 +57,36 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return by_store(normalise_sales(raw)).distinct()
 
 
-def clean_sales_counting_keys(raw: DataFrame) -> tuple[DataFrame, Observation]:
+def by_store(sales: DataFrame) -> DataFrame:
+    """Daily sales with each store's rows in one partition.
+
+    Sales hardly repeat, so grouping them before the shuffle would only fill the memory of the
+    tasks that read them. A store has a row a day, so partitions stay even, and later steps by
+    store, or by store and day, need no shuffle of their own."""
+    return sales.repartition("store_id")
+
+
+def by_day(sales: DataFrame) -> DataFrame:
+    """Daily sales in partitions of adjacent days, with the rows of a store and day in one of them.
+
+    Files written from them hold few months each, so a table by month needs no shuffle of its own."""
+    return sales.repartitionByRange("date", "store_id")
+
+
+def clean_sales_counting_keys(raw: DataFrame, dealt: Callable[[DataFrame], DataFrame] = by_store) -> tuple[DataFrame, Observation]:
     """The rows of `clean_sales`, and counts of raw and clean keys that are there once the rows are written.
 
     The rows of a key are neighbours in a sorted partition, which tells copies and repeated keys
-    without a table of all keys in memory or another shuffle. Counts: `raw_nulls` and `clean_nulls`
+    without a table of all keys in memory or another shuffle. A month's rows are sorted by store, which
+    stores them in the least space. Counts: `raw_nulls` and `clean_nulls`
     (rows whose key has a null), `raw_duplicates` and `clean_duplicates` (other keys with several rows)."""
     usable = F.coalesce((F.col("revenue") >= 0) & (F.col("transactions") >= 0), F.lit(False))
     rows = raw.select(F.col("store_id").cast("bigint").alias("store_id"), F.col("date").cast("date").alias("date"),
                       round_money("revenue", 12).alias("revenue"), F.col("transactions").cast("int").alias("transactions"),
                       usable.alias("_usable"))
-    key = Window.partitionBy("store_id", "date").orderBy(F.desc("_usable"), "revenue", "transactions")
-    ranked = by_store(rows).select("*", F.row_number().over(key).alias("_nth"), F.rank().over(key).alias("_rank"),
-                                   F.dense_rank().over(key).alias("_value"))
+    key = Window.partitionBy(month_start("date"), "store_id", "date").orderBy(F.desc("_usable"), "revenue", "transactions")
+    ranked = dealt(rows).select("*", F.row_number().over(key).alias("_nth"), F.rank().over(key).alias("_rank"),
+                                F.dense_rank().over(key).alias("_value"))
     no_key = F.col("store_id").isNull() | F.col("date").isNull()
     clean = F.col("_usable") & (F.col("_nth") == F.col("_rank"))  # copies share the rank of the first of them
     counts = Observation()
@@ -78,15 +97,6 @@ def clean_sales_counting_keys(raw: DataFrame) -> tuple[DataFrame, Observation]:
     return counted.filter(clean).select("store_id", "date", "revenue", "transactions"), counts
 
 
-def by_store(sales: DataFrame) -> DataFrame:
-    """Daily sales with each store's rows in one partition.
-
-    Sales hardly repeat, so grouping them before the shuffle would only fill the memory of the
-    tasks that read them. A store has a row a day, so partitions stay even, and later steps by
-    store, or by store and day, need no shuffle of their own."""
-    return sales.repartition("store_id")
-
-
 class DuplicateKeyError(ValueError):
     """A key is held by two different rows of a table that must be unique on it."""
 

@@ -25,6 +25,7 @@ from storelens.session import ensure_checkpoint_dir, keep, materialize
 from storelens.sources.warehouse import FACT_PARTITION, Warehouse
 
 MART_NAMES = ["sales_region_month", "avg_check_ci_region_last90", "sales_cohort_region", "sales_region_last90"]
+MOST_SENT_ROWS = 4_000_000  # keys of stores or of a delivery to every task, about as many as stored changes of the fact
 
 
 @dataclass
@@ -96,18 +97,28 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     ensure_checkpoint_dir(spark)
     wh = Warehouse(spark, root)
     with wh.together():
-        sales, sales_keys = cleaning.clean_sales_counting_keys(raw["sales"])
+        sales, sales_keys = cleaning.clean_sales_counting_keys(raw["sales"], cleaning.by_day)
         layer = {"sales": sales, "regions": cleaning.clean_regions(raw["regions"]), "stores": cleaning.clean_stores(raw["stores"])}
         run_together([lambda t=t: wh.write("stg_" + t, layer[t]) for t in layer]
                      + [lambda: wh.write("dim_date", loading.load_dim_date(spark))])
         audit_before_load(spark, delivered or raw, wh, {t: wh.read("stg_" + t) for t in layer}, sales_keys.get)
         wh.write("dim_regions", loading.load_dim_regions(wh.read("stg_regions")))
         wh.write("dim_stores", loading.load_dim_stores(wh.read("stg_stores"), wh.read("dim_regions")))
-        wh.write_fact(loading.load_fact_sales(wh.read("stg_sales"), wh.read("dim_stores"), wh.read("dim_date"), unique=True))
+        write_staged_fact(wh)
         refresh_marts(wh)
     return wh
 
 
+def write_staged_fact(wh: Warehouse) -> None:
+    """Replace the fact with the staged sales, whose keys the audit has found unique.
+
+    They are stored by day, and stay so unless there are too many stores to send to every task."""
+    stores = wh.read("dim_stores").select("store_id")
+    few = stores.count() <= MOST_SENT_ROWS
+    fact = loading.load_fact_sales(wh.read("stg_sales"), F.broadcast(stores) if few else stores, wh.read("dim_date"), unique=True)
+    wh.write_fact(fact, by_day=few)
+
+
 def restart_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
                       delivered: dict[str, DataFrame] | None = None) -> Warehouse:
     """Rerun the build over whatever an earlier run left in `root`.
@@ -120,7 +131,6 @@ def restart_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
 
 # Second batch -------------------------------------------------------------------
 
-MOST_SENT_ROWS = 4_000_000  # of a delivery to every task, about as many as stored changes of the fact
 BATCH_KEYS = {"regions": ["region"], "stores": ["store_id"], "sales": ["store_id", "date"]}
 
 

@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 from storelens.functions.columns import month_start
 from storelens.operators.loading import latest_per_key
 from storelens.schemas import (
+    CALENDAR_END,
+    CALENDAR_START,
     CHECK_ALERTS_SCHEMA,
     DIM_DATE_SCHEMA,
     DIM_REGIONS_SCHEMA,
@@ -69,6 +71,21 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
+@contextmanager
+def file_per_month(spark: SparkSession) -> Iterator[None]:
+    """Writes by month inside keep a file open for each month, where Spark would else sort a task's rows by month."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(12 * (CALENDAR_END.year - CALENDAR_START.year + 1)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 class Warehouse:
     """Reads and writes of the warehouse tables under `root`, by one writer at a time."""
 
@@ -181,14 +198,19 @@ class Warehouse:
     @staticmethod
     def fact_layout(fact: DataFrame, name: str = "fact_sales") -> DataFrame:
         """Fact rows, or those of another table by store and day, with their month partition, range-partitioned by day and store so
-        that each write task covers a few adjacent days (few files per month, and
-        date-sorted files whose statistics let window filters skip row groups)."""
+        that each write task covers a few adjacent days (few files per month). A month's rows are
+        sorted by store, which stores them in the least space and sums them by store with little memory."""
         with_month = fact.select(*SCHEMAS[name].fieldNames()).withColumn(FACT_PARTITION, month_start("date_id"))
-        return with_month.repartitionByRange("date_id", "store_id").sortWithinPartitions("date_id", "store_id")
-
-    def _months(self, rows: DataFrame, name: str = "fact_sales") -> dict[str, str]:
-        """Store rows by month; returns each month's folder."""
-        folder = self._store(name, self.fact_layout(rows, name), [FACT_PARTITION])
+        # The month comes first, as writing by month asks for; else the rows are sorted twice.
+        return with_month.repartitionByRange("date_id", "store_id").sortWithinPartitions(FACT_PARTITION, "store_id", "date_id")
+
+    def _months(self, rows: DataFrame, name: str = "fact_sales", by_day: bool = False) -> dict[str, str]:
+        """Store rows by month; returns each month's folder. Rows that come `by_day` are written as they come."""
+        if by_day:
+            with file_per_month(self.spark):
+                folder = self._store(name, rows.withColumn(FACT_PARTITION, month_start("date_id")), [FACT_PARTITION])
+        else:
+            folder = self._store(name, self.fact_layout(rows, name), [FACT_PARTITION])
         files, path = self._files(folder)
         names = [s.getPath().getName() for s in files.listStatus(path)]
         return {n.removeprefix(f"{FACT_PARTITION}="): folder for n in names if n.startswith(FACT_PARTITION)}
@@ -230,9 +252,9 @@ class Warehouse:
         fact = self._read_months({last: table["months"][last]} if last else {})
         return fact.unionByName(self._read_deltas(table["deltas"])) if table["deltas"] else fact
 
-    def write_fact(self, fact: DataFrame) -> None:
-        """Replace the fact."""
-        self._switch({"fact_sales": {"months": self._months(fact), "deltas": []}})
+    def write_fact(self, fact: DataFrame, by_day: bool = False) -> None:
+        """Replace the fact. `by_day` tells that each partition of `fact` holds few months, which spares a shuffle."""
+        self._switch({"fact_sales": {"months": self._months(fact, by_day=by_day), "deltas": []}})
 
     def upsert_fact(self, batch: DataFrame) -> None:
         """Put the batch's rows in the place of those with their keys, and add the others.

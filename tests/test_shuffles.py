@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, loading, quality, store_history
 from storelens.plans import build
-from storelens.schemas import SALES_SCHEMA
+from storelens.schemas import REGIONS_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
+from storelens.sources.warehouse import Warehouse
 
 DAY = dt.date(2024, 5, 1)
 
@@ -78,3 +79,19 @@ def test_few_delivered_rows_leave_the_fact_where_it_is(spark):
     changed = build.changed_fact_rows(fact, batch)
     assert sorted(r["store_id"] for r in changed.collect()) == [1, 2]
     assert "BroadcastHashJoin [store_id" in changed._jdf.queryExecution().executedPlan().toString() and "LeftSemi" in str(changed._jdf.queryExecution().optimizedPlan())
+
+
+def test_staged_sales_become_the_fact_without_a_shuffle(spark, sales, tmp_path, monkeypatch):
+    plans, store = {}, Warehouse._store
+
+    def noted(self, name, df, *more):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(self, name, df, *more)
+
+    monkeypatch.setattr(Warehouse, "_store", noted)
+    raw = {"regions": spark.createDataFrame([("North", 10, Decimal(5))], REGIONS_SCHEMA), "sales": sales,
+           "stores": spark.createDataFrame([(1, "A", "North", DAY), (2, "B", "North", None)], STORES_SCHEMA)}
+    fact = build.build_warehouse(spark, raw, str(tmp_path)).read_fact()
+    assert not re.search(r"Exchange (hash|range)partitioning", plans["fact_sales"])
+    assert sorted(map(tuple, fact.collect())) == sorted(set(map(tuple, sales.filter("store_id < 3").collect())))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"  # as before the build
