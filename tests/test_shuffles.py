@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, loading, quality, store_history
 from storelens.plans import build
-from storelens.schemas import REGIONS_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
+from storelens.schemas import FACT_SALES_SCHEMA, REGIONS_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
 from storelens.sources.warehouse import Warehouse
 
 DAY = dt.date(2024, 5, 1)
@@ -95,3 +95,18 @@ def test_staged_sales_become_the_fact_without_a_shuffle(spark, sales, tmp_path,
     assert not re.search(r"Exchange (hash|range)partitioning", plans["fact_sales"])
     assert sorted(map(tuple, fact.collect())) == sorted(set(map(tuple, sales.filter("store_id < 3").collect())))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"  # as before the build
+
+
+def test_baselines_of_alerts_are_computed_once(spark, sales, tmp_path, monkeypatch):
+    wh, plans, replace = Warehouse(spark, str(tmp_path)), [], Warehouse.replace_months
+
+    def noted(self, name, rows, months):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(self, name, rows, months)
+
+    monkeypatch.setattr(Warehouse, "replace_months", noted)
+    days = [(1, DAY + dt.timedelta(days=d), Decimal(900 if d == 20 else 10 + d % 2), 1) for d in range(25)]
+    wh.write_fact(spark.createDataFrame(days, FACT_SALES_SCHEMA))
+    build.refresh_check_alerts(wh, wh.read_fact())
+    assert len(plans) == 1 and "Window" not in plans[0]  # the layout by month samples these rows before it deals them
+    assert [r["date_id"] for r in wh.read("check_alerts").collect()] == [DAY + dt.timedelta(days=20)]
