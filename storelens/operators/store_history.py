@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import month_start, months_between_starts, region_group
+from storelens.operators.cleaning import unique_on_key
 from storelens.session import materialize
 
 DECLINE_STRENGTH = 1.224  # that 5 % of steady series reach by chance
@@ -128,8 +129,10 @@ def delivery_gaps(fact: DataFrame, raw_sales: DataFrame) -> DataFrame:
     missing = gaps.join(open_days, "store_id").select(
         "store_id", F.filter(between, lambda day: F.array_contains("weekdays", F.weekday(day))).alias("days"))
     missing = missing.filter(F.size("days") > 0).select("store_id", F.col("days")[0].alias("gap_start"), F.explode("days").alias("date"))
-    delivered = raw_sales.select(F.col("store_id").cast("bigint").alias("store_id"), F.col("date").cast("date").alias("date")).distinct()
-    marked = missing.join(delivered.withColumn("rejected", F.lit(1)), ["store_id", "date"], "left")
+    delivered = raw_sales.select(F.col("store_id").cast("bigint").alias("store_id"), F.col("date").cast("date").alias("date"), F.lit(1).alias("rejected"))
+    # Copies are found by sorting, as the join needs it; a hash table would hold nearly every row.
+    delivered = unique_on_key(delivered.repartition("store_id", "date"), ["store_id", "date"], "sales")
+    marked = missing.join(delivered, ["store_id", "date"], "left")
     return marked.groupBy("store_id", "gap_start").agg(
         F.max("date").alias("gap_end"), F.count(F.lit(1)).alias("missing_days"), F.count("rejected").alias("rejected_days"))
 

@@ -1,10 +1,11 @@
 """The build counts repeated and missing keys of sales while it writes their clean rows."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
-from storelens.operators import cleaning, quality
-from storelens.schemas import SALES_SCHEMA
+from storelens.operators import cleaning, quality, store_history
+from storelens.schemas import FACT_SALES_SCHEMA, SALES_SCHEMA
 
 DAY, NEXT = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
 ROWS = [
@@ -38,3 +39,12 @@ def test_unique_rows_are_found_by_sorting(spark):
     plan = unique._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" in plan and "HashAggregate" not in plan
     assert sorted(map(tuple, unique.collect())) == sorted({ROWS[0], ROWS[2]})
+
+
+def test_delivered_days_are_found_by_sorting(spark):
+    raw = spark.createDataFrame([(1, DAY + dt.timedelta(days=1), D("-5.00"), 1)] * 2, SALES_SCHEMA)
+    fact = spark.createDataFrame([(1, DAY + dt.timedelta(days=d), D("5.00"), 1) for d in (0, 2, 8)], FACT_SALES_SCHEMA)
+    gaps = store_history.delivery_gaps(fact, raw)
+    keyed = re.findall(r"HashAggregate\(keys=\[store_id#\d+L?, date#", gaps._jdf.queryExecution().executedPlan().toString())
+    assert not keyed  # a table of all delivered days in memory
+    assert sorted(tuple(r)[3:] for r in gaps.collect()) == [(1, 0), (1, 1)]
