@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from storelens.operators import alerts, cleaning, loading, marts, quality, reporting, star
 from storelens.operators.cleaning import DuplicateKeyError
 from storelens.session import ensure_checkpoint_dir, keep, materialize
-from storelens.sources.warehouse import FACT_PARTITION, Warehouse
+from storelens.sources.warehouse import FACT_PARTITION, MOST_SENT_ROWS, Warehouse, months_to_send
 
 MART_NAMES = ["sales_region_month", "avg_check_ci_region_last90", "sales_cohort_region", "sales_region_last90"]
-MOST_SENT_ROWS = 4_000_000  # keys of stores or of a delivery to every task, about as many as stored changes of the fact
 
 
 @dataclass
@@ -258,8 +257,10 @@ def apply_second_batch(spark: SparkSession, raw_batch: dict[str, DataFrame], wh:
         upsert_regions(wh, raw_batch["regions"])
         stores = upsert_stores(wh, raw_batch["stores"])
         batch = keep(resolved_sales_batch(wh, raw_batch["sales"]))
-        months = [r[0] for r in batch.select(F.trunc("date_id", "month")).distinct().collect()]
-        changed = materialize(changed_fact_rows(fact, batch, months), "changed-rows")
+        # One group of months after the other, so that only the keys of one are held by every task.
+        changed = reduce(DataFrame.unionByName, [
+            materialize(changed_fact_rows(fact, batch.filter(F.trunc("date_id", "month").isin(months)), months), "changed-rows")
+            for months in months_to_send(batch) or [[]]])
         batch.unpersist()
         sold = fact.select("store_id", "date_id").unionByName(changed.select("store_id", "date_id"))
         affected = materialize(affected_region_months(changed, sold, stores_before, stores, wh.read("dim_regions")), "affected")

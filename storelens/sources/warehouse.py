@@ -9,7 +9,8 @@ list names any more are left for whoever looks after the storage.
 The fact is partitioned by `month_start` (the first day of the sale's month), so trailing windows
 prune whole months. Small batches of changed rows are stored as they are, beside the months; a
 reader puts them in the place of the rows with their keys. Once they outgrow MOST_DELTA_BYTES, up
-to which they are small enough to broadcast, the months that they touch are rewritten.
+to which they are small enough to broadcast, the months that they touch are rewritten: a few months
+at a time, so that their changes can be sent to the stored rows and these needn't be shuffled.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ FACT_PARTITION = "month_start"
 FACT_KEYS = ["store_id", "date_id"]
 MOST_DELTA_BYTES = 32 << 20  # of changed fact rows beside the months
 MOST_DELTAS = 16  # folders of them; more become one
+MOST_SENT_ROWS = 4_000_000  # keys of stores or of changes to every task, about as many as stored changes of the fact
 
 # Layer of every table the warehouse owns.
 LAYERS = {
@@ -71,6 +73,21 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
+def months_to_send(rows: DataFrame) -> list[list[dt.date]]:
+    """The months of rows with a date_id, in groups whose rows can be sent to every task.
+
+    A month with more than MOST_SENT_ROWS has a group of its own."""
+    groups, held = [], 0
+    counts = rows.groupBy(month_start("date_id").alias(FACT_PARTITION)).agg(F.count(F.lit(1)).alias("n"))
+    for month, n in sorted(counts.collect()):  # the calendar's months at most
+        if not groups or held + n > MOST_SENT_ROWS:
+            groups.append([])
+            held = 0
+        groups[-1].append(month)
+        held += n
+    return groups
+
+
 @contextmanager
 def file_per_month(spark: SparkSession) -> Iterator[None]:
     """Writes by month inside keep a file open for each month, where Spark would else sort a task's rows by month."""
@@ -267,10 +284,20 @@ class Warehouse:
         months = table["months"]
         if sum(sizes) > self.most_delta_bytes:
             changes = self._read_deltas(deltas)
-            touched = [r[0] for r in changes.select(FACT_PARTITION).distinct().collect()]  # the calendar's months at most
-            stored = self._read_months({m: f for m, f in months.items() if dt.date.fromisoformat(m) in touched})
-            merged = stored.join(changes.select(*FACT_KEYS), FACT_KEYS, "left_anti").unionByName(changes)
-            months, deltas = months | self._months(merged), []
+            for group in months_to_send(changes):
+                months = months | self._merged_months(months, changes.filter(F.col(FACT_PARTITION).isin(group)), group)
+            deltas = []
         elif len(deltas) > MOST_DELTAS:
             deltas = [self._store("fact_sales", self._read_deltas(deltas).select(*FACT_SALES_SCHEMA.fieldNames()))]
         self._switch({"fact_sales": {"months": months, "deltas": deltas}})
+
+    def _merged_months(self, months: dict[str, str], changes: DataFrame, touched: list[dt.date]) -> dict[str, str]:
+        """Store these months anew with their changes; returns their folders.
+
+        Unless there are too many changes to send to every task, stored rows are written as they lie."""
+        stored = self._read_months({m: f for m, f in months.items() if dt.date.fromisoformat(m) in touched})
+        keys = changes.select(*FACT_KEYS)
+        if changes.count() > MOST_SENT_ROWS:
+            return self._months(stored.join(keys, FACT_KEYS, "left_anti").unionByName(changes))
+        kept = stored.join(F.broadcast(keys), FACT_KEYS, "left_anti")
+        return self._months(kept.unionByName(self.fact_layout(changes)), by_day=True)

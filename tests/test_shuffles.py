@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storelens.operators import cleaning, loading, quality, store_history
 from storelens.plans import build
 from storelens.schemas import FACT_SALES_SCHEMA, REGIONS_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
+from storelens.sources import warehouse
 from storelens.sources.warehouse import Warehouse
 
 DAY = dt.date(2024, 5, 1)
@@ -110,3 +111,27 @@ def test_baselines_of_alerts_are_computed_once(spark, sales, tmp_path, monkeypat
     build.refresh_check_alerts(wh, wh.read_fact())
     assert len(plans) == 1 and "Window" not in plans[0]  # the layout by month samples these rows before it deals them
     assert [r["date_id"] for r in wh.read("check_alerts").collect()] == [DAY + dt.timedelta(days=20)]
+
+
+def test_large_deliveries_are_merged_without_a_shuffle_of_the_fact(spark, tmp_path, monkeypatch):
+    plans, store = [], Warehouse._store
+
+    def noted(self, name, df, *more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(self, name, df, *more)
+
+    days = [dt.date(2024, month, day) for month in (5, 6, 7) for day in (1, 2, 3)]
+    wh = Warehouse(spark, str(tmp_path), most_delta_bytes=0)
+    wh.write_fact(spark.createDataFrame([(s, day, Decimal(s), 1) for s in (1, 2) for day in days], FACT_SALES_SCHEMA))
+    monkeypatch.setattr(Warehouse, "_store", noted)
+    monkeypatch.setattr(warehouse, "MOST_SENT_ROWS", 2)
+    changes = [(1, days[0], Decimal(9), 2), (3, days[1], Decimal(9), 2), (1, days[3], Decimal(9), 2)]
+    changes += [(s, days[6], Decimal(9), 2) for s in (1, 2, 3)]  # more than are sent to every task
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wh.upsert_fact(spark.createDataFrame(changes, FACT_SALES_SCHEMA))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    merges = plans[1:]  # after the changes as they came
+    assert ["BroadcastHashJoin" in plan and "hashpartitioning" not in plan for plan in merges] == [True, True, False]
+    expected = {(s, day): (Decimal(s), 1) for s in (1, 2) for day in days} | {(s, day): (r, t) for s, day, r, t in changes}
+    rows = [((r["store_id"], r["date_id"]), (r["revenue"], r["transactions"])) for r in wh.read_fact().collect()]
+    assert len(rows) == len(expected) and dict(rows) == expected
